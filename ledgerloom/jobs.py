@@ -14,14 +14,25 @@ with every parameter exposed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.plans import approx as apx
+from ledgerloom.plans import audit as aud
+from ledgerloom.plans import delivery as dlv
 from ledgerloom.plans import finance as fin
+from ledgerloom.plans import hr as hrm
+from ledgerloom.plans import marts
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans import staging as stg
 from ledgerloom.plans.staging import Staging
+from ledgerloom.session import dataset_folder
 from ledgerloom.sources import Sources
 
+# The load time of the scheduled refresh.
+NIGHTLY_RUN_TS = dt.datetime(2026, 5, 3)
+
 
 def staging(spark: SparkSession, source_dir: str) -> Staging:
     return Staging(Sources(spark, source_dir))
@@ -185,3 +196,205 @@ def reconcile_expense_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_unparsable_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg.quarantine_unparsable_dates(Sources(spark, source_dir))
+
+
+# ----------------------------------------------------------------- delivery
+
+
+def dim_business_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.dim_business_unit(Sources(spark, source_dir))
+
+
+def dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.dim_client(Sources(spark, source_dir))
+
+
+def dim_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.dim_project(Sources(spark, source_dir))
+
+
+def dim_deliverable(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.dim_deliverable(Sources(spark, source_dir))
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.dim_date(Sources(spark, source_dir))
+
+
+def deliverable_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.deliverable_monthly_activity(Sources(spark, source_dir))
+
+
+def fact_project_delivery_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dlv.fact_project_delivery_snapshot(Sources(spark, source_dir))
+
+
+# ----------------------------------------------------------------------- HR
+
+def dim_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hrm.dim_title(Sources(spark, source_dir))
+
+
+def dim_consultant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hrm.dim_consultant(Sources(spark, source_dir))
+
+
+def fact_hr_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return hrm.fact_hr_monthly(
+        src, hrm.dim_title(src), hrm.dim_consultant(src), dlv.dim_business_unit(src), dlv.dim_date(src)
+    )
+
+
+# ------------------------------------------------------------------ reports
+
+def _snapshot_parts(spark: SparkSession, source_dir: str):
+    f = finance(spark, source_dir)
+    by_title = fin.labor_by_title(f.st)
+    rows = fin.financial_snapshot_rows(f.st, f.dim_project, f.as_of, by_title)
+    return f, by_title, rows
+
+
+def monthly_revenue_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    f, _, rows = _snapshot_parts(spark, source_dir)
+    return rep.monthly_revenue_by_unit(rows, f.st)
+
+
+def ytd_margin_by_project_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    f, _, rows = _snapshot_parts(spark, source_dir)
+    return rep.ytd_margin_by_project_type(rows, f.dim_project, f.st)
+
+
+def ytd_labor_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    f, by_title, rows = _snapshot_parts(spark, source_dir)
+    return rep.ytd_labor_cost(rows, fin.int_project_monthly_labor(f.st, by_title))
+
+
+def project_profitability_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, _, rows = _snapshot_parts(spark, source_dir)
+    return rep.project_profitability_latest(rows)
+
+
+def hours_based_cost_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    f, by_title, rows = _snapshot_parts(spark, source_dir)
+    return rep.hours_based_cost_forecast(rows, fin.int_project_monthly_labor(f.st, by_title), f.st)
+
+
+def client_revenue_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = staging(spark, source_dir)
+    return rep.client_revenue_top(fin.int_project_monthly_revenue(st), st)
+
+
+def tm_revenue_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = staging(spark, source_dir)
+    return rep.tm_revenue_leakage(fin.labor_by_title(st), st)
+
+
+def uncosted_labor_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.uncosted_labor_hours(fin.labor_by_title(staging(spark, source_dir)))
+
+
+def payroll_vs_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.payroll_vs_salary(staging(spark, source_dir))
+
+
+def payroll_cost_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.payroll_cost_rate(staging(spark, source_dir))
+
+
+def late_deliverables_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.late_deliverables_current(dlv.fact_project_delivery_snapshot(Sources(spark, source_dir)))
+
+
+def deliverable_schedule_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.deliverable_schedule_summary(staging(spark, source_dir))
+
+
+def utilization_by_unit_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.utilization_by_unit_month(fact_hr_monthly(spark, source_dir))
+
+
+# ------------------------------------------------------------------- approx
+
+def approx_distinct_consultants_per_project_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.distinct_consultants_per_project_month(staging(spark, source_dir))
+
+
+def approx_entry_hours_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.entry_hours_percentiles(staging(spark, source_dir))
+
+
+def approx_top_deliverables_by_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.top_deliverables_by_hours(staging(spark, source_dir))
+
+
+def approx_monthly_active_consultants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.monthly_active_consultants(staging(spark, source_dir))
+
+
+# ------------------------------------------------------------------ quality
+
+def source_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aud.source_load_audit(Sources(spark, source_dir))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aud.check_not_null(Sources(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aud.check_unique(Sources(spark, source_dir))
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aud.check_relationships(Sources(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aud.check_accepted_values(Sources(spark, source_dir))
+
+
+def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aud.profile_value_counts(Sources(spark, source_dir))
+
+
+# ------------------------------------------------------- stored marts, history
+
+def warehouse(spark: SparkSession, source_dir: str) -> marts.Warehouse:
+    return marts.Warehouse(spark, dataset_folder(spark, source_dir, "warehouse"))
+
+
+def capture_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.capture_project_history(warehouse(spark, source_dir), staging(spark, source_dir))
+
+
+def replay_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = dataset_folder(spark, source_dir, "replay")
+    return marts.replay_project_history(spark, root, staging(spark, source_dir))
+
+
+def build_finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.build_finance_mart(warehouse(spark, source_dir), staging(spark, source_dir))
+
+
+def build_delivery_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.build_delivery_mart(warehouse(spark, source_dir), Sources(spark, source_dir))
+
+
+def build_hr_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.build_hr_mart(warehouse(spark, source_dir), Sources(spark, source_dir))
+
+
+def run_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.run_declared_tests(warehouse(spark, source_dir), Sources(spark, source_dir))
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.nightly_refresh(warehouse(spark, source_dir), Sources(spark, source_dir), NIGHTLY_RUN_TS)
+
+
+def quarantine_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the rows staging drops for a bad date and return the stored table."""
+    path = dataset_folder(spark, source_dir, "quarantine") + "/unparsable_dates"
+    stg.quarantine_unparsable_dates(Sources(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

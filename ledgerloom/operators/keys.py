@@ -57,6 +57,14 @@ def _bucket_expr(sort_col: Column, bounds: list[Column], lo: int, hi: int) -> Co
     )
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    from ledgerloom.session import checkpoint_dir
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def with_sequence_key(
     df: DataFrame,
     key_name: str,
@@ -65,15 +73,21 @@ def with_sequence_key(
     max_buckets: int = 2048,
     samples_per_bucket: int = 20,
     seed: int = 17,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``key_name`` = 1..n following ``order`` (ascending), without gaps.
 
     Runs a count, a small sample (at most ``max_buckets * samples_per_bucket``
     sort keys reach the driver) and one aggregate of bucket sizes; the final
     numbering is a window partitioned by bucket. The input is evaluated more
-    than once, so it must be deterministic; checkpoint an expensive input first.
+    than once, so it must be deterministic. With ``materialize`` an expensive
+    input is checkpointed to the shared checkpoint folder first (or persisted
+    when the session names none), so the passes read stored rows instead of
+    recomputing the plan.
     """
     order_spec = [o if isinstance(o, Asc) else Asc(o) for o in order]
+    if materialize:
+        df = _materialized(df)
     cols = df.columns
     keyed = df.withColumn(_SORT, _sort_struct(df, order_spec))
 
@@ -90,6 +104,11 @@ def with_sequence_key(
         bounds = [_literal_struct(b, sort_type) for b in picked]
         bucket = _bucket_expr(F.col(_SORT), bounds, 0, len(bounds)) if bounds else F.lit(0)
 
+    if buckets == 1:
+        # At most rows_per_bucket rows: one ordered window is the cheapest plan.
+        one = keyed.withColumn(key_name, F.row_number().over(Window.orderBy(_SORT)).cast("long"))
+        return one.select(key_name, *cols)
+
     keyed = keyed.withColumn(_BUCKET, bucket.cast("int"))
     sizes = keyed.groupBy(_BUCKET).count()
     # One row per bucket (at most max_buckets): a single-partition running total is cheap.

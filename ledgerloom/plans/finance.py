@@ -214,10 +214,23 @@ def priced_time_entries(st: Staging) -> DataFrame:
 
 
 def labor_by_title(st: Staging) -> DataFrame:
-    """Hours and cost per project, month and title held: the reduced time-entry stream."""
-    return priced_time_entries(st).groupBy("project_id", "year_month_int", "title_id").agg(
+    """Hours, cost and entry count per project, month and title period held.
+
+    This is the reduced time-entry stream every labor figure is derived from.
+    ``has_period`` tells whether a salaried period held the work date and
+    ``costed`` whether that period had a rate. Periods of one consultant never
+    overlap (each ends the day before the next event), so every entry lands in
+    exactly one group.
+    """
+    priced = priced_time_entries(st)
+    return priced.groupBy(
+        "project_id", "year_month_int", "title_id",
+        F.col("valid_from").isNotNull().alias("has_period"),
+        F.col("hourly_cost_rate").isNotNull().alias("costed"),
+    ).agg(
         F.sum("hours_worked").alias("hours"),
         F.sum(F.col("hours_worked") * F.col("hourly_cost_rate")).alias("cost"),
+        F.count(F.lit(1)).alias("entries"),
     )
 
 
@@ -311,9 +324,24 @@ def project_month_spine(st: Staging, dim_project: DataFrame, as_of: dt.date = DE
     )
 
 
-def fact_project_financial_snapshot(st: Staging, dim_project: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+SNAPSHOT_COLUMNS = [
+    "month_key", "project_key", "client_key", "business_unit_key", "contract_value",
+    "revenue_recognized", "cumulative_revenue", "labor_cost", "expense_cost", "total_cost",
+    "cumulative_cost", "forecast_remaining_cost", "expected_total_cost", "expected_profit",
+    "profit_margin_pct", "progress_pct",
+]
+
+
+def fact_project_financial_snapshot(st: Staging, dim_project: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                                    by_title: DataFrame | None = None) -> DataFrame:
     """Monthly profit and loss per project with running totals and a budget-based forecast."""
-    by_title = labor_by_title(st)
+    return financial_snapshot_rows(st, dim_project, as_of, by_title).select(*SNAPSHOT_COLUMNS)
+
+
+def financial_snapshot_rows(st: Staging, dim_project: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                            by_title: DataFrame | None = None) -> DataFrame:
+    """The snapshot with ``project_id`` and ``year_month_int`` still attached."""
+    by_title = labor_by_title(st) if by_title is None else by_title
     spine = project_month_spine(st, dim_project, as_of)
     cur = current_projects(dim_project).select("project_id", "client_key", "business_unit_key")
     attrs = st.project.select("project_id", "contract_value", "estimated_budget", "progress_pct", "project_type")
@@ -330,6 +358,7 @@ def fact_project_financial_snapshot(st: Staging, dim_project: DataFrame, as_of:
     expense = dec(F.coalesce("expense_cost", F.lit(0)), 25, 2)
     w = Window.partitionBy("project_key").orderBy("month_key")
     rows = rows.select(
+        "project_id", "year_month_int",
         "month_key", "project_key", "client_key", "business_unit_key", "contract_value",
         "estimated_budget", "progress_pct", "project_type",
         revenue.alias("revenue_recognized"),
@@ -357,6 +386,7 @@ def fact_project_financial_snapshot(st: Staging, dim_project: DataFrame, as_of:
         (margin_base - F.col("expected_total_cost")).cast("double") / margin_base.cast("double") * F.lit(100.0),
     )
     return rows.select(
+        "project_id", "year_month_int",
         "month_key", "project_key", "client_key", "business_unit_key", "contract_value",
         dec("revenue_recognized", 38, 4).alias("revenue_recognized"),
         dec("cumulative_revenue", 38, 4).alias("cumulative_revenue"),

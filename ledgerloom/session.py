@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -47,9 +49,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def storage_root(spark: SparkSession) -> str:
     """Root folder for stored marts, history versions and stream state.
 
-    Taken from ``ledgerloom.storage.dir`` if set, else a folder beside the
-    shared checkpoint directory. There is no machine-local fallback: on a
-    cluster every executor must see the same folder.
+    Taken from ``ledgerloom.storage.dir`` if set, else a folder inside the
+    shared checkpoint directory. Only a ``local[...]`` session with neither
+    set gets a fresh scratch folder; on a cluster the job fails instead, since
+    every executor must see the same folder.
     """
     explicit = spark.conf.get(STORAGE_CONF, None)
     if explicit:
@@ -57,6 +60,12 @@ def storage_root(spark: SparkSession) -> str:
     shared = checkpoint_dir(spark)
     if shared:
         return shared.rstrip("/") + "/ledgerloom"
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        # Single-machine session with nothing configured: this machine's disk is
+        # the only disk, so a fresh scratch folder serves as the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+        return sc.getCheckpointDir().rstrip("/") + "/ledgerloom"
     raise RuntimeError(
         f"set {STORAGE_CONF} or spark.checkpoint.dir to a folder every executor can reach"
     )
