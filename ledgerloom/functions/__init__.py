@@ -3,6 +3,7 @@
 from ledgerloom.functions.columns import (
     date_key,
     div0,
+    exact_quotient,
     hash_key,
     hash_parts,
     lenient_date,
@@ -16,6 +17,7 @@ from ledgerloom.functions.columns import (
 __all__ = [
     "date_key",
     "div0",
+    "exact_quotient",
     "hash_key",
     "hash_parts",
     "lenient_date",

@@ -92,6 +92,17 @@ def strict_greatest(*cols: ColumnOrName) -> Column:
     return F.when(~any_null, F.greatest(*cs))
 
 
+def exact_quotient(a: ColumnOrName, divisor: int) -> Column:
+    """``a / divisor`` for a decimal ``a``, carried to at least 20 decimal places.
+
+    A bare integer literal is typed with its own few digits, which makes Spark
+    round the quotient early (``73500.00 / 2080`` becomes ``35.3365385``), so a
+    later ``round(..., 6)`` would round twice. A wide decimal divisor keeps the
+    quotient exact enough for any half-up rounding that follows.
+    """
+    return _col(a) / F.lit(divisor).cast("decimal(20,0)")
+
+
 def div0(a: ColumnOrName, b: ColumnOrName) -> Column:
     """``a / b``, or 0 when ``b`` is 0; NULL when either is NULL."""
     a, b = _col(a), _col(b)

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import date_key, hash_key, hash_parts, month_number
+from ledgerloom.functions import date_key, exact_quotient, hash_key, hash_parts, month_number
 from ledgerloom.operators.history import apply_snapshot
 from ledgerloom.operators.temporal import calendar_days, interval_join, month_end_spine
 from ledgerloom.plans.staging import SALARIED_EVENTS, Staging
@@ -196,7 +196,7 @@ def int_consultant_cost_rate(st: Staging) -> DataFrame:
         "consultant_id", "title_id", "salary",
         F.col("start_date").alias("valid_from"),
         F.col("end_date").alias("valid_to"),
-        dec(F.round(F.col("salary") / F.lit(HOURS_PER_YEAR), 6), 21, 6).alias("hourly_cost_rate"),
+        dec(F.round(exact_quotient("salary", HOURS_PER_YEAR), 6), 21, 6).alias("hourly_cost_rate"),
     )
 
 

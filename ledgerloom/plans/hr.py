@@ -148,7 +148,7 @@ def fact_hr_monthly(
         "billable_hours", "non_billable_hours",
         (F.col("billable_hours") + F.col("non_billable_hours")).cast("decimal(19,2)").alias("total_hours_worked"),
         F.lit(AVAILABLE_HOURS_PER_MONTH).cast("int").alias("available_hours"),
-        (F.col("billable_hours") / F.lit(AVAILABLE_HOURS_PER_MONTH)).cast("double").alias("utilization_rate"),
+        (F.col("billable_hours").cast("double") / F.lit(float(AVAILABLE_HOURS_PER_MONTH))).alias("utilization_rate"),
         F.col("salary").alias("annual_salary"),
         "payroll_amount",
         F.when(F.col("promoted").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_promoted"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import lenient_date
+from ledgerloom.functions import exact_quotient, lenient_date
 from ledgerloom.operators.quality import reconcile
 from ledgerloom.operators.temporal import interval_join
 from ledgerloom.plans import finance as fin
@@ -259,7 +259,7 @@ def payroll_vs_salary(st: Staging) -> DataFrame:
     j = interval_join(paid, rates, ["consultant_id"], "__month_end", "valid_from", "valid_to", how="left")
     best = F.max(F.struct(F.col("valid_from"), F.col("salary"))).alias("b")
     per = j.groupBy("consultant_id", "year_month_int", "paid").agg(best)
-    expected = F.round(F.col("b.salary") / F.lit(12), 2).cast("decimal(15,2)")
+    expected = F.round(exact_quotient("b.salary", 12), 2).cast("decimal(15,2)")
     return per.select(
         "consultant_id", "year_month_int", "paid", expected.alias("expected"),
     ).withColumn("difference", (F.col("paid") - F.col("expected")).cast("decimal(26,2)"))

@@ -1,0 +1,17 @@
+-- HR consultants: first hire, last layoff, status, latest title and salary.
+WITH ev AS (
+    SELECT *, CASE WHEN regexp_matches(trim(start_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(trim(start_date), 1, 10), '%Y-%m-%d') AS DATE) END AS sd FROM consultanttitlehistory
+)
+SELECT row_number() OVER (ORDER BY c.consultantid) AS consultant_key, c.consultantid AS consultant_id,
+           c.first_name, c.last_name, c.first_name || ' ' || c.last_name AS full_name, c.email,
+           c.businessunitid AS business_unit_id, c.hire_year, f.hire_date, f.termination_date,
+           CASE WHEN f.termination_date IS NOT NULL THEN 'Terminated' ELSE 'Active' END AS employment_status,
+           l.titleid AS current_title_id, l.salary AS current_annual_salary
+    FROM consultant c
+    LEFT JOIN (SELECT consultantid, min(CASE WHEN event_type = 'Hire' THEN sd END) AS hire_date,
+                      max(CASE WHEN event_type = 'Layoff' THEN sd END) AS termination_date
+               FROM ev GROUP BY 1) f ON f.consultantid = c.consultantid
+    LEFT JOIN (SELECT * FROM (
+                   SELECT *, row_number() OVER (PARTITION BY consultantid
+                                                ORDER BY sd DESC NULLS FIRST, recordid DESC) AS rn
+                   FROM ev) r WHERE rn = 1) l ON l.consultantid = c.consultantid
