@@ -28,6 +28,7 @@ from ledgerloom.plans import reports as rep
 from ledgerloom.plans import staging as stg
 from ledgerloom.plans.staging import Staging
 from ledgerloom.session import dataset_folder
+from ledgerloom.streaming import jobs as strm
 from ledgerloom.sources import Sources
 
 # The load time of the scheduled refresh.
@@ -398,3 +399,28 @@ def quarantine_table(spark: SparkSession, source_dir: str) -> DataFrame:
     path = dataset_folder(spark, source_dir, "quarantine") + "/unparsable_dates"
     stg.quarantine_unparsable_dates(Sources(spark, source_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    return dataset_folder(spark, source_dir, "streams") + f"/{name}"
+
+
+def stream_project_monthly_labor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strm.stream_project_monthly_labor(spark, source_dir, _stream_folder(spark, source_dir, "project_monthly_labor"))
+
+
+def stream_project_monthly_expense(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strm.stream_project_monthly_expense(
+        spark, source_dir, _stream_folder(spark, source_dir, "project_monthly_expense"))
+
+
+def stream_time_entry_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strm.stream_time_entry_quarantine(
+        spark, source_dir, _stream_folder(spark, source_dir, "time_entry_quarantine"))
+
+
+def stream_consultant_monthly_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strm.stream_consultant_monthly_hours(
+        spark, source_dir, _stream_folder(spark, source_dir, "consultant_monthly_hours"))
