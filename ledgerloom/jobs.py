@@ -22,6 +22,7 @@ from ledgerloom.plans import approx as apx
 from ledgerloom.plans import audit as aud
 from ledgerloom.plans import delivery as dlv
 from ledgerloom.plans import finance as fin
+from ledgerloom.plans import forecasting as fc
 from ledgerloom.plans import hr as hrm
 from ledgerloom.plans import marts
 from ledgerloom.plans import reports as rep
@@ -424,3 +425,17 @@ def stream_time_entry_quarantine(spark: SparkSession, source_dir: str) -> DataFr
 def stream_consultant_monthly_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return strm.stream_consultant_monthly_hours(
         spark, source_dir, _stream_folder(spark, source_dir, "consultant_monthly_hours"))
+
+
+# -------------------------------------------------------------- forecasting
+
+def late_deliverable_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fc.late_deliverable_risk(staging(spark, source_dir))
+
+
+def project_cost_at_completion_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fc.project_cost_at_completion_model(staging(spark, source_dir))
+
+
+def fixed_price_revenue_by_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fc.fixed_price_revenue_by_progress(staging(spark, source_dir))
