@@ -133,17 +133,22 @@ def project_cost_features(st: Staging) -> DataFrame:
     )
 
 
-def project_cost_at_completion_model(st: Staging, completed: str = "Completed", in_progress: str = "In Progress") -> DataFrame:
+def project_cost_at_completion_model(st: Staging, completed: str = "Completed", in_progress: str = "In Progress",
+                                    exclude_from_training: Column | None = None) -> DataFrame:
     """Predicted final cost for projects in progress, learned from completed projects.
 
     The regression maps planning features (budget, planned hours, deliverable
     count and hours, planned duration, type) to the final cost of completed
     projects. The forecast never goes below the cost already incurred.
-    Completed projects are scored too, so the fit can be inspected.
+    Completed projects are scored too, so the fit can be inspected;
+    ``exclude_from_training`` (a condition on the feature rows) holds some of
+    them out to measure accuracy on projects the model has not seen.
     """
     feats = project_cost_features(st)
     cols = [c for c in feats.columns if c.startswith("f_")]
     train = feats.filter(F.col("project_status") == completed).withColumn("label", F.col("cost_to_date"))
+    if exclude_from_training is not None:
+        train = train.filter(~exclude_from_training)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0),
