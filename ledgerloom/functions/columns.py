@@ -30,7 +30,9 @@ def lenient_date(c: ColumnOrName) -> Column:
     ``'05/03/2024'``, ``'n/a'``, ``''`` and NULL give NULL. Never raises.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DATE_PREFIX), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    # Behind the digit-pattern guard a plain cast is exact (it rejects impossible
+    # days) and much cheaper than a pattern-based parser.
+    return F.when(t.rlike(DATE_PREFIX), F.substring(t, 1, 10).try_cast("date"))
 
 
 def lenient_timestamp(c: ColumnOrName) -> Column:
@@ -42,7 +44,7 @@ def lenient_timestamp(c: ColumnOrName) -> Column:
     t = F.trim(_col(c))
     return (
         F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
-        .when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd").cast("timestamp_ntz"))
+        .when(t.rlike(DATE_TEXT), t.try_cast("date").cast("timestamp_ntz"))
     )
 
 

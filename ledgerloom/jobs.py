@@ -268,8 +268,8 @@ def ytd_margin_by_project_type(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def ytd_labor_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    f, by_title, rows = _snapshot_parts(spark, source_dir)
-    return rep.ytd_labor_cost(rows, fin.int_project_monthly_labor(f.st, by_title))
+    _, _, rows = _snapshot_parts(spark, source_dir)
+    return rep.ytd_labor_cost(rows)
 
 
 def project_profitability_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,8 +278,8 @@ def project_profitability_latest(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def hours_based_cost_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    f, by_title, rows = _snapshot_parts(spark, source_dir)
-    return rep.hours_based_cost_forecast(rows, fin.int_project_monthly_labor(f.st, by_title), f.st)
+    f, _, rows = _snapshot_parts(spark, source_dir)
+    return rep.hours_based_cost_forecast(rows, f.st)
 
 
 def client_revenue_top(spark: SparkSession, source_dir: str) -> DataFrame:

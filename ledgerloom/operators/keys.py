@@ -57,6 +57,14 @@ def _bucket_expr(sort_col: Column, bounds: list[Column], lo: int, hi: int) -> Co
     )
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan, without running it."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
 def _materialized(df: DataFrame) -> DataFrame:
     from ledgerloom.session import checkpoint_dir
 
@@ -74,6 +82,7 @@ def with_sequence_key(
     samples_per_bucket: int = 20,
     seed: int = 17,
     materialize: bool = False,
+    small_input_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add ``key_name`` = 1..n following ``order`` (ascending), without gaps.
 
@@ -86,9 +95,14 @@ def with_sequence_key(
     recomputing the plan.
     """
     order_spec = [o if isinstance(o, Asc) else Asc(o) for o in order]
+    cols = df.columns
+    if _estimated_bytes(df) <= small_input_bytes:
+        # The optimizer's size estimate (an upper bound for scans, filters and
+        # aggregates) says the input is small: number it in one ordered pass.
+        keyed = df.withColumn(_SORT, _sort_struct(df, order_spec))
+        return keyed.withColumn(key_name, F.row_number().over(Window.orderBy(_SORT)).cast("long")).select(key_name, *cols)
     if materialize:
         df = _materialized(df)
-    cols = df.columns
     keyed = df.withColumn(_SORT, _sort_struct(df, order_spec))
 
     n = df.count()

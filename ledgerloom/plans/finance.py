@@ -338,10 +338,38 @@ def fact_project_financial_snapshot(st: Staging, dim_project: DataFrame, as_of:
     return financial_snapshot_rows(st, dim_project, as_of, by_title).select(*SNAPSHOT_COLUMNS)
 
 
+def monthly_labor_figures(st: Staging, by_title: DataFrame | None = None) -> DataFrame:
+    """Labor cost, hours and time-and-material labor revenue per project-month, in one aggregate.
+
+    Equal to ``int_project_monthly_labor`` joined with the labor stream of
+    ``revenue_tm_labor``, but the reduced time entries are read once.
+    """
+    by_title = labor_by_title(st) if by_title is None else by_title
+    rates = st.billing_rates.groupBy("project_id", "title_id").agg(F.sum("billing_rate").alias("rate"))
+    tm = _projects_of_type(st, TIME_AND_MATERIAL).withColumn("is_tm", F.lit(True))
+    j = by_title.join(tm, "project_id", "left").join(rates, ["project_id", "title_id"], "left")
+    tm_revenue = F.when(F.col("is_tm").isNotNull(), F.col("hours") * F.col("rate"))
+    return j.groupBy("project_id", "year_month_int").agg(
+        dec(F.sum("cost"), 38, 8).alias("labor_cost"),
+        dec(F.sum("hours"), 18, 2).alias("total_hours"),
+        dec(F.sum(tm_revenue), 38, 4).alias("tm_labor_revenue"),
+    )
+
+
+def other_monthly_revenue(st: Staging) -> DataFrame:
+    """Fixed-price invoices plus time-and-material billable expenses per project-month."""
+    a = revenue_fixed_price(st).select("project_id", "year_month_int", dec("revenue_recognized", 25, 2).alias("r"))
+    b = revenue_tm_expense(st).select("project_id", "year_month_int", dec("revenue_recognized", 25, 2).alias("r"))
+    return a.unionByName(b).groupBy("project_id", "year_month_int").agg(dec(F.sum("r"), 28, 2).alias("other_revenue"))
+
+
 def financial_snapshot_rows(st: Staging, dim_project: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                             by_title: DataFrame | None = None) -> DataFrame:
-    """The snapshot with ``project_id`` and ``year_month_int`` still attached."""
-    by_title = labor_by_title(st) if by_title is None else by_title
+    """The snapshot with ``project_id``, ``year_month_int`` and the month's ``total_hours`` attached.
+
+    Every monthly input is reduced to project x month before it meets the
+    spine, and the time entries are reduced once for cost, hours and revenue.
+    """
     spine = project_month_spine(st, dim_project, as_of)
     cur = current_projects(dim_project).select("project_id", "client_key", "business_unit_key")
     attrs = st.project.select("project_id", "contract_value", "estimated_budget", "progress_pct", "project_type")
@@ -349,16 +377,20 @@ def financial_snapshot_rows(st: Staging, dim_project: DataFrame, as_of: dt.date
     rows = (
         spine.join(cur, "project_id")
         .join(attrs, "project_id")
-        .join(int_project_monthly_revenue(st, by_title), ym, "left")
-        .join(int_project_monthly_labor(st, by_title), ym, "left")
+        .join(monthly_labor_figures(st, by_title), ym, "left")
+        .join(other_monthly_revenue(st), ym, "left")
         .join(int_project_monthly_expense(st).select(*ym, "expense_cost"), ym, "left")
     )
+    rows = rows.withColumn(
+        "revenue_recognized",
+        dec(F.coalesce("tm_labor_revenue", F.lit(0)), 28, 4) + dec(F.coalesce("other_revenue", F.lit(0)), 28, 2),
+    )
     revenue = dec(F.coalesce("revenue_recognized", F.lit(0)), 28, 4)
     labor = dec(F.coalesce("labor_cost", F.lit(0)), 28, 8)
     expense = dec(F.coalesce("expense_cost", F.lit(0)), 25, 2)
     w = Window.partitionBy("project_key").orderBy("month_key")
     rows = rows.select(
-        "project_id", "year_month_int",
+        "project_id", "year_month_int", "total_hours",
         "month_key", "project_key", "client_key", "business_unit_key", "contract_value",
         "estimated_budget", "progress_pct", "project_type",
         revenue.alias("revenue_recognized"),
@@ -386,7 +418,7 @@ def financial_snapshot_rows(st: Staging, dim_project: DataFrame, as_of: dt.date
         (margin_base - F.col("expected_total_cost")).cast("double") / margin_base.cast("double") * F.lit(100.0),
     )
     return rows.select(
-        "project_id", "year_month_int",
+        "project_id", "year_month_int", "total_hours",
         "month_key", "project_key", "client_key", "business_unit_key", "contract_value",
         dec("revenue_recognized", 38, 4).alias("revenue_recognized"),
         dec("cumulative_revenue", 38, 4).alias("cumulative_revenue"),

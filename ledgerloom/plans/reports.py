@@ -141,16 +141,13 @@ def ytd_margin_by_project_type(snapshot: DataFrame, dim_project: DataFrame, st:
     return agg.select("project_type", "calendar_year", "revenue", "cost", margin.alias("margin_pct"), "projects")
 
 
-def ytd_labor_cost(rows_with_ids: DataFrame, monthly_labor: DataFrame) -> DataFrame:
+def ytd_labor_cost(rows_with_ids: DataFrame) -> DataFrame:
     """Labor cost and hours per calendar year over the snapshot's project-months.
 
-    ``rows_with_ids`` is the financial snapshot with ``project_id`` and
-    ``year_month_int`` still attached.
+    ``rows_with_ids`` is the financial snapshot with the month's
+    ``total_hours`` still attached (absent months carry NULL hours).
     """
-    rows = rows_with_ids.select("project_id", "year_month_int", "labor_cost")
-    rows = rows.join(monthly_labor.select("project_id", "year_month_int", "total_hours"),
-                     ["project_id", "year_month_int"], "left")
-    return rows.groupBy((F.col("year_month_int") / 100).cast("int").alias("calendar_year")).agg(
+    return rows_with_ids.groupBy((F.col("year_month_int") / 100).cast("int").alias("calendar_year")).agg(
         F.sum("labor_cost").cast("decimal(38,8)").alias("labor_cost"),
         F.sum("total_hours").cast("decimal(18,2)").alias("total_hours"),
     )
@@ -164,17 +161,15 @@ def project_profitability_latest(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("project_key").agg(best).select("project_key", *[F.col(f"b.{f}").alias(f) for f in fields])
 
 
-def hours_based_cost_forecast(rows_with_ids: DataFrame, monthly_labor: DataFrame, st: Staging) -> DataFrame:
+def hours_based_cost_forecast(rows_with_ids: DataFrame, st: Staging) -> DataFrame:
     """Remaining planned hours times the average cost per hour to date, per snapshot row.
 
-    ``rows_with_ids`` is the financial snapshot with ``project_id`` and
-    ``year_month_int`` still attached.
+    ``rows_with_ids`` is the financial snapshot with ``project_id`` and the
+    month's ``total_hours`` still attached.
     """
     planned = st.project.select("project_id", "planned_hours")
-    rows = (
-        rows_with_ids.select("project_key", "project_id", "year_month_int", "month_key", "labor_cost")
-        .join(monthly_labor.select("project_id", "year_month_int", "total_hours"), ["project_id", "year_month_int"], "left")
-        .join(planned, "project_id", "left")
+    rows = rows_with_ids.select("project_key", "project_id", "month_key", "labor_cost", "total_hours").join(
+        planned, "project_id", "left"
     )
     w = Window.partitionBy("project_key").orderBy("month_key")
     rows = rows.withColumns(
