@@ -9,12 +9,18 @@ Layout under one storage folder::
 
 Every table is written whole (overwrite) and then counted from storage, which
 reads only Parquet footers. Facts are partitioned by calendar year.
+
+Tables that do not depend on each other are stored concurrently from a small
+thread pool (four threads by default): each write is its own Spark job, and
+jobs from several threads share the cluster, so small or single-task stages
+of one table leave room for the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,8 @@ from ledgerloom.plans import audit, delivery, finance, hr
 from ledgerloom.plans.staging import Staging, stg_project
 from ledgerloom.sources import Sources
 
+BUILD_THREADS = 4
+
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False), StructField("rows", LongType(), False)])
 
 # Facts and the calendar year each one is partitioned by.
@@ -77,6 +85,13 @@ class Warehouse:
     def exists(self, area: str, table: str) -> bool:
         return path_exists(self.spark, self.path(area, table) + "/_SUCCESS")
 
+    def store_all(self, area: str, tables: dict[str, DataFrame], threads: int = BUILD_THREADS) -> list[tuple[str, int]]:
+        """Store independent tables concurrently; (name, rows) in the order given."""
+        names = list(tables)
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            rows = list(pool.map(lambda n: self.store(area, n, tables[n]), names))
+        return list(zip(names, rows))
+
     def counts(self, pairs: list[tuple[str, str]]) -> DataFrame:
         rows = [(t, self.read(a, t).count()) for a, t in pairs]
         return self.spark.createDataFrame(rows, COUNT_SCHEMA)
@@ -163,20 +178,18 @@ def build_finance_mart(wh: Warehouse, st: Staging, history: DataFrame | None = N
     history = current_history(wh, st) if history is None else history
     f = finance.Finance(st, history, as_of)
     tables = f.tables()
-    counts = [(name, wh.store("finance", name, tables[name])) for name in FINANCE_TABLES]
+    counts = wh.store_all("finance", {name: tables[name] for name in FINANCE_TABLES})
     return wh.spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
 def build_delivery_mart(wh: Warehouse, src: Sources) -> DataFrame:
     """Store the five delivery dimensions, then the fact over the stored dimensions."""
-    counts = []
     builders = {
         "dim_business_unit": delivery.dim_business_unit, "dim_client": delivery.dim_client,
         "dim_project": delivery.dim_project, "dim_deliverable": delivery.dim_deliverable,
         "dim_date": delivery.dim_date,
     }
-    for name in DELIVERY_DIMS:
-        counts.append((name, wh.store("delivery", name, builders[name](src))))
+    counts = wh.store_all("delivery", {name: builders[name](src) for name in DELIVERY_DIMS})
     dims = {name: wh.read("delivery", name) for name in DELIVERY_DIMS}
     fact = delivery.fact_project_delivery_snapshot(src, dims)
     counts.append(("fact_project_delivery_snapshot", wh.store("delivery", "fact_project_delivery_snapshot", fact)))
@@ -188,10 +201,7 @@ def build_hr_mart(wh: Warehouse, src: Sources) -> DataFrame:
     for name, build in (("dim_business_unit", delivery.dim_business_unit), ("dim_date", delivery.dim_date)):
         if not wh.exists("delivery", name):
             wh.store("delivery", name, build(src))
-    counts = [
-        ("dim_title", wh.store("hr", "dim_title", hr.dim_title(src))),
-        ("dim_consultant", wh.store("hr", "dim_consultant", hr.dim_consultant(src))),
-    ]
+    counts = wh.store_all("hr", {"dim_title": hr.dim_title(src), "dim_consultant": hr.dim_consultant(src)})
     fact = hr.fact_hr_monthly(
         src, wh.read("hr", "dim_title"), wh.read("hr", "dim_consultant"),
         wh.read("delivery", "dim_business_unit"), wh.read("delivery", "dim_date"),
