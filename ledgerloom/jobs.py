@@ -362,12 +362,15 @@ def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- stored marts, history
 
-def warehouse(spark: SparkSession, source_dir: str) -> marts.Warehouse:
-    return marts.Warehouse(spark, dataset_folder(spark, source_dir, "warehouse"))
+def warehouse(spark: SparkSession, source_dir: str, area: str = "warehouse") -> marts.Warehouse:
+    """Stored marts of one source folder. Each storing job family keeps its own
+    area, so that jobs can run in any order: a refresh that stores a later
+    history version never makes an earlier-dated capture look out of order."""
+    return marts.Warehouse(spark, dataset_folder(spark, source_dir, area))
 
 
 def capture_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.capture_project_history(warehouse(spark, source_dir), staging(spark, source_dir))
+    return marts.capture_project_history(warehouse(spark, source_dir, "capture"), staging(spark, source_dir))
 
 
 def replay_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,7 +395,7 @@ def run_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.nightly_refresh(warehouse(spark, source_dir), Sources(spark, source_dir), NIGHTLY_RUN_TS)
+    return marts.nightly_refresh(warehouse(spark, source_dir, "nightly"), Sources(spark, source_dir), NIGHTLY_RUN_TS)
 
 
 def quarantine_table(spark: SparkSession, source_dir: str) -> DataFrame:
