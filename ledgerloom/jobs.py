@@ -442,3 +442,17 @@ def project_cost_at_completion_model(spark: SparkSession, source_dir: str) -> Da
 
 def fixed_price_revenue_by_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.fixed_price_revenue_by_progress(staging(spark, source_dir))
+
+
+# ------------------------------------------------------------ added reports
+
+def fixed_price_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.fixed_price_backlog(staging(spark, source_dir))
+
+
+def invoice_lag_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.invoice_lag_by_project(staging(spark, source_dir))
+
+
+def attrition_by_unit_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hrm.attrition_by_unit_year(Sources(spark, source_dir))

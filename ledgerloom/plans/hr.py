@@ -27,6 +27,56 @@ def dim_title(src: Sources) -> DataFrame:
     return with_sequence_key(t, "title_key", ["title_id"])
 
 
+def consultant_tenure(src: Sources) -> DataFrame:
+    """Per consultant: business unit, first valid hire date and last valid layoff date."""
+    ev = src.consultanttitlehistory.select(
+        F.col("consultantid").alias("consultant_id"), "event_type", lenient_date("start_date").alias("sd")
+    )
+    facts = ev.groupBy("consultant_id").agg(
+        F.min(F.when(F.col("event_type") == "Hire", F.col("sd"))).alias("hire_date"),
+        F.max(F.when(F.col("event_type") == "Layoff", F.col("sd"))).alias("termination_date"),
+    )
+    c = src.consultant.select(F.col("consultantid").alias("consultant_id"), F.col("businessunitid").alias("business_unit_id"))
+    return c.join(facts, "consultant_id", "left")
+
+
+def attrition_by_unit_year(src: Sources) -> DataFrame:
+    """Hires, leavers and year-end headcount per business unit and calendar year.
+
+    Uses the HR consultant dimension's rules: a consultant joins at the first
+    hire, leaves at the last layoff, and counts at a year end when hired by
+    then and not terminated by then. Headcount is a running sum of +1 at the
+    hire year and -1 at the leaving year per unit, so no unit x year grid is
+    built. One row per unit and year in which any of its consultants was
+    hired or left.
+    """
+    t = consultant_tenure(src)
+    hired = t.filter(F.col("hire_date").isNotNull()).select(
+        "business_unit_id", F.year("hire_date").alias("year"),
+        F.lit(1).alias("hires"), F.lit(0).alias("leavers"), F.lit(1).alias("delta"),
+    )
+    left = t.filter(F.col("termination_date").isNotNull()).select(
+        "business_unit_id", F.year("termination_date").alias("year"),
+        F.lit(0).alias("hires"), F.lit(1).alias("leavers"), F.lit(0).alias("delta"),
+    )
+    # Leaving removes a consultant from the year-end count in the leaving year,
+    # or in the hire year when the recorded layoff precedes the hire.
+    exits = t.filter(F.col("termination_date").isNotNull() & F.col("hire_date").isNotNull()).select(
+        "business_unit_id", F.greatest(F.year("termination_date"), F.year("hire_date")).alias("year"),
+        F.lit(0).alias("hires"), F.lit(0).alias("leavers"), F.lit(-1).alias("delta"),
+    )
+    per_year = hired.unionByName(left).unionByName(exits).groupBy("business_unit_id", "year").agg(
+        F.sum("hires").cast("long").alias("hires"),
+        F.sum("leavers").cast("long").alias("leavers"),
+        F.sum("delta").alias("delta"),
+    )
+    w = Window.partitionBy("business_unit_id").orderBy("year")
+    out = per_year.withColumn("headcount_end", F.sum("delta").over(w).cast("long"))
+    return out.filter((F.col("hires") > 0) | (F.col("leavers") > 0)).select(
+        "business_unit_id", F.col("year").cast("int").alias("year"), "hires", "leavers", "headcount_end"
+    )
+
+
 def dim_consultant(src: Sources) -> DataFrame:
     """One row per consultant: first hire, last layoff, status, latest title and salary.
 

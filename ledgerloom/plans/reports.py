@@ -325,6 +325,40 @@ def deliverable_schedule_summary(st: Staging, as_of: dt.date = fin.DEFAULT_AS_OF
     )
 
 
+def fixed_price_backlog(st: Staging, as_of: dt.date = fin.DEFAULT_AS_OF) -> DataFrame:
+    """Per fixed-price project: contract value, invoiced to date, and the backlog still to bill.
+
+    Deliverable prices invoiced on or before ``as_of`` count as billed; priced
+    deliverables not yet invoiced by then are counted as open.
+    """
+    d = st.deliverable.filter(F.col("price").isNotNull())
+    billed = F.col("invoiced_date").isNotNull() & (F.col("invoiced_date") <= F.lit(as_of))
+    per = d.groupBy("project_id").agg(
+        F.sum(F.when(billed, F.col("price"))).alias("invoiced"),
+        F.count_if(~billed).alias("open"),
+    )
+    fixed = st.project.filter(F.col("project_type") == fin.FIXED).select("project_id", "contract_value")
+    j = fixed.join(per, "project_id", "left")
+    invoiced = F.coalesce(F.col("invoiced"), F.lit(0)).cast("decimal(25,2)")
+    return j.select(
+        "project_id", "contract_value",
+        invoiced.alias("invoiced_to_date"),
+        (F.col("contract_value") - invoiced).cast("decimal(26,2)").alias("backlog"),
+        F.coalesce(F.col("open"), F.lit(0)).cast("long").alias("uninvoiced_deliverables"),
+    )
+
+
+def invoice_lag_by_project(st: Staging) -> DataFrame:
+    """Days from submission to invoice per project, over deliverables with both dates valid."""
+    d = st.deliverable.filter(F.col("submission_date").isNotNull() & F.col("invoiced_date").isNotNull())
+    lag = F.datediff("invoiced_date", "submission_date")
+    return d.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("invoiced_deliverables"),
+        F.avg(lag).cast("double").alias("avg_days_to_invoice"),
+        F.max(lag).cast("int").alias("max_days_to_invoice"),
+    )
+
+
 # ---------------------------------------------------------------- HR reports
 
 
