@@ -31,6 +31,7 @@ from ledgerloom.plans.staging import Staging
 from ledgerloom.session import dataset_folder
 from ledgerloom.streaming import jobs as strm
 from ledgerloom.sources import Sources
+from ledgerloom.sources.store import write_new
 
 # The load time of the scheduled refresh.
 NIGHTLY_RUN_TS = dt.datetime(2026, 5, 3)
@@ -400,9 +401,8 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the rows staging drops for a bad date and return the stored table."""
-    path = dataset_folder(spark, source_dir, "quarantine") + "/unparsable_dates"
-    stg.quarantine_unparsable_dates(Sources(spark, source_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = dataset_folder(spark, source_dir, "quarantine") + "/unparsable_dates"
+    return spark.read.parquet(write_new(stg.quarantine_unparsable_dates(Sources(spark, source_dir)), folder))
 
 
 # ---------------------------------------------------------------- streaming

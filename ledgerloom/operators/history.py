@@ -7,9 +7,10 @@ the load is closed; unchanged keys (including changes to untracked columns)
 stay as they are. Applying the same load twice changes nothing.
 
 ``HistoryStore`` keeps every applied load as its own immutable folder
-(``run_ts=YYYYMMDDTHHMMSS``), so a run never overwrites the version it reads,
-an interrupted run leaves no committed version behind, and a rerun of a load
-that already committed returns the stored result unchanged.
+(``run_ts=YYYYMMDDTHHMMSS.<token>``), so a run never overwrites the version
+it reads, an interrupted run leaves only an uncommitted folder that is
+ignored, and a rerun of a load that already committed returns the stored
+result unchanged. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from ledgerloom.sources.store import committed, list_dirs, new_token
+
 SCD_ID = "dbt_scd_id"
 UPDATED_AT = "dbt_updated_at"
 VALID_FROM = "dbt_valid_from"
@@ -107,29 +110,6 @@ def apply_snapshot(
     return closed.unionByName(old_rows).unionByName(new_rows)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def version_token(run_ts: dt.datetime) -> str:
     return "run_ts=" + run_ts.strftime("%Y%m%dT%H%M%S")
 
@@ -144,12 +124,21 @@ class HistoryStore:
         self.key = key
         self.tracked = list(tracked)
 
+    def _committed_dirs(self) -> dict[str, str]:
+        """Load token -> the first committed folder written for it."""
+        out: dict[str, str] = {}
+        for d in list_dirs(self.spark, self.root):
+            if d.startswith("run_ts=") and committed(self.spark, f"{self.root}/{d}"):
+                out.setdefault(d.split(".", 1)[0], d)
+        return out
+
     def versions(self) -> list[str]:
-        return [d for d in list_dirs(self.spark, self.root)
-                if d.startswith("run_ts=") and committed(self.spark, f"{self.root}/{d}")]
+        """Tokens (``run_ts=YYYYMMDDTHHMMSS``) of the committed loads, oldest first."""
+        return sorted(self._committed_dirs())
 
     def read(self, token: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{token}")
+        folder = self._committed_dirs()[token]
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -174,7 +163,6 @@ class HistoryStore:
         check_load(load, self.key)
         previous = self.read(done[-1]) if done else None
         new = apply_snapshot(previous, load, self.key, self.tracked, run_ts)
-        # The folder may hold a partial write from an interrupted run; it was never
-        # committed and is never read, so it is safe to replace.
-        new.write.mode("overwrite").parquet(f"{self.root}/{token}")
+        # A fresh folder per attempt: an interrupted attempt stays uncommitted and unread.
+        new.write.mode("errorifexists").parquet(f"{self.root}/{token}.{new_token()}")
         return self.read(token)

@@ -2,13 +2,15 @@
 
 Layout under one storage folder::
 
-    history/project_snapshot/run_ts=YYYYMMDDTHHMMSS/   immutable history versions
-    finance/<table>/  delivery/<table>/  hr/<table>/    one folder per mart table
-    tests/run_ts=.../                                   declared-test results per run
-    refresh/run_ts=.../<step>.done                      restart markers of a refresh
+    history/project_snapshot/run_ts=YYYYMMDDTHHMMSS.<token>/  immutable history versions
+    finance/<table>/v=<token>/  delivery/...  hr/...           versions of each mart table
+    tests/run_ts=.../v=<token>/                                declared-test results per run
+    refresh/run_ts=.../<step>.done                             restart markers of a refresh
 
-Every table is written whole (overwrite) and then counted from storage, which
-reads only Parquet footers. Facts are partitioned by calendar year.
+Every table is written whole to a new version folder and then counted from
+storage, which reads only Parquet footers; readers see the newest committed
+version, so a rebuild replaces the table without deleting anything (see
+``ledgerloom.sources.store``). Facts are partitioned by calendar year.
 
 Tables that do not depend on each other are stored concurrently from a small
 thread pool (four threads by default): each write is its own Spark job, and
@@ -26,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerloom.operators.history import HistoryStore, _fs, path_exists, version_token
+from ledgerloom.operators.history import HistoryStore, version_token
+from ledgerloom.sources.store import committed_versions, latest_version, path_exists, touch, write_new
 from ledgerloom.plans import audit, delivery, finance, hr
 from ledgerloom.plans.staging import Staging, stg_project
 from ledgerloom.sources import Sources
@@ -69,21 +72,23 @@ class Warehouse:
                             "project_id", finance.TRACKED_COLUMNS)
 
     def store(self, area: str, table: str, df: DataFrame) -> int:
-        path = self.path(area, table)
-        writer = df
+        """Commit ``df`` as the newest version of ``area/table``; return its row count."""
         if table in FACT_YEAR:
-            writer = df.withColumn(PARTITION_COLUMN, FACT_YEAR[table]())
-            writer.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+            write_new(df.withColumn(PARTITION_COLUMN, FACT_YEAR[table]()), self.path(area, table),
+                      partition_by=[PARTITION_COLUMN])
         else:
-            writer.write.mode("overwrite").parquet(path)
+            write_new(df, self.path(area, table))
         return self.read(area, table).count()
 
     def read(self, area: str, table: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(area, table))
+        version = latest_version(self.spark, self.path(area, table))
+        if version is None:
+            raise FileNotFoundError(f"{area}/{table} has no stored version")
+        df = self.spark.read.parquet(version)
         return df.drop(PARTITION_COLUMN) if _is_fact(table) else df
 
     def exists(self, area: str, table: str) -> bool:
-        return path_exists(self.spark, self.path(area, table) + "/_SUCCESS")
+        return bool(committed_versions(self.spark, self.path(area, table)))
 
     def store_all(self, area: str, tables: dict[str, DataFrame], threads: int = BUILD_THREADS) -> list[tuple[str, int]]:
         """Store independent tables concurrently; (name, rows) in the order given."""
@@ -103,8 +108,7 @@ class Warehouse:
         return path_exists(self.spark, self.marker(run_ts, step))
 
     def mark_done(self, run_ts: dt.datetime, step: str) -> None:
-        fs, p = _fs(self.spark, self.marker(run_ts, step))
-        fs.create(p, True).close()
+        touch(self.spark, self.marker(run_ts, step))
 
 
 def _is_fact(table: str) -> bool:
@@ -226,10 +230,8 @@ def run_declared_tests(wh: Warehouse, src: Sources, run_ts: dt.datetime | None =
     results = audit.run_declared_tests(stored_tables(wh))
     if run_ts is None:
         return results
-    path = f"{wh.root}/tests/{version_token(run_ts)}"
-    results.withColumn("run_ts", F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")) \
-        .write.mode("overwrite").parquet(path)
-    return wh.spark.read.parquet(path)
+    stamped = results.withColumn("run_ts", F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    return wh.spark.read.parquet(write_new(stamped, f"{wh.root}/tests/{version_token(run_ts)}"))
 
 
 def nightly_refresh(wh: Warehouse, src: Sources, run_ts: dt.datetime, as_of: dt.date = finance.DEFAULT_AS_OF) -> DataFrame:

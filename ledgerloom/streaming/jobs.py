@@ -2,10 +2,12 @@
 
 Each job reads a raw table as an unbounded file stream (new Parquet files in
 the table's folder are new rows), joins static dimensions where needed, and
-writes through ``foreachBatch`` to a changelog: every micro-batch overwrites
-its own ``batch_id=N`` folder, so a batch replayed after a failure replaces
-its earlier attempt instead of adding to it. With the checkpoint folder, a
-restart neither skips nor double-counts rows.
+writes through ``foreachBatch`` to a changelog: micro-batch N goes to its own
+``batch_id=N/attempt=<token>`` folder, a batch that already committed is not
+written again, and readers take exactly one committed attempt per batch. So a
+batch replayed after a failure never adds to an earlier attempt, nothing is
+overwritten or deleted, and with the checkpoint folder a restart neither skips
+nor double-counts rows.
 
 Aggregates run in update mode without a watermark: a time entry that arrives
 a year after its work date still lands in its own month. State holds one row
@@ -20,14 +22,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.functions import lenient_date, month_number, month_start
-from ledgerloom.operators.history import _fs
 from ledgerloom.plans import finance
 from ledgerloom.plans.staging import Staging
 from ledgerloom.operators.temporal import interval_join
 from ledgerloom.sources import RAW_SCHEMAS, Sources
+from ledgerloom.sources.store import committed, is_file, list_dirs, new_token
 
 
 def stream_table(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,8 +40,7 @@ def stream_table(spark: SparkSession, source_dir: str, table: str, max_files_per
     needs a folder or a pattern).
     """
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
-    fs, p = _fs(spark, path)
-    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+    if is_file(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
@@ -61,15 +62,38 @@ class StreamFolders:
         return f"{self.root}/{name}"
 
 
+def _batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    folder = f"{path}/batch_id={batch_id}"
+    return any(committed(spark, f"{folder}/{d}") for d in list_dirs(spark, folder) if d.startswith("attempt="))
+
+
+def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows, unless an earlier attempt of this batch committed."""
+    if not _batch_committed(df.sparkSession, path, batch_id):
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            f"{path}/batch_id={batch_id}/attempt={new_token()}"
+        )
+
+
 def _write_batch(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
+        _write_attempt(df, path, batch_id)
 
     return write
 
 
+def batch_paths(spark: SparkSession, path: str) -> list[str]:
+    """One committed attempt folder per micro-batch, in batch order."""
+    out = []
+    batches = [d for d in list_dirs(spark, path) if d.startswith("batch_id=")]
+    for b in sorted(batches, key=lambda d: int(d.split("=", 1)[1])):
+        folder = f"{path}/{b}"
+        attempts = [d for d in list_dirs(spark, folder) if d.startswith("attempt=") and committed(spark, f"{folder}/{d}")]
+        if attempts:
+            out.append(f"{folder}/{attempts[0]}")
+    return out
+
+
 def _run_to_end(stream: DataFrame, folders: StreamFolders, mode: str, sink) -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -84,16 +108,12 @@ def _run_to_end(stream: DataFrame, folders: StreamFolders, mode: str, sink) -> N
 def latest_rows(spark: SparkSession, path: str, schema, keys: list[str], values: list[str]) -> DataFrame:
     """The newest changelog row per key (keys may be NULL and then group together)."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    changes = spark.read.schema(full).parquet(path) if _has_batches(spark, path) else spark.createDataFrame([], full)
+    paths = batch_paths(spark, path)
+    changes = spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
     best = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("b")
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"b.{v}").alias(v) for v in values])
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
-
-
 # ------------------------------------------------------------------- labor
 
 
@@ -190,20 +210,22 @@ def stream_time_entry_quarantine(spark: SparkSession, source_dir: str, folder: s
         df = df.persist()
         good = df.filter(F.col("__work_date").isNotNull())
         staged = Staging(Sources.from_frames(spark, {"consultantdeliverable": good.drop("__work_date")})).time_entries
-        staged.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
-        df.filter(F.col("__work_date").isNull()).select(
+        _write_attempt(staged, staged_path, batch_id)
+        rejected = df.filter(F.col("__work_date").isNull()).select(
             F.col("recordid").alias("record_id"), F.col("date").alias("raw_date"), "last_update"
-        ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        )
+        _write_attempt(rejected, quarantine_path, batch_id)
         df.unpersist()
 
     _run_to_end(tagged, folders, "append", route)
-    schema = "record_id string, raw_date string, last_update string"
-    if not _has_batches(spark, quarantine_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(quarantine_path).select("record_id", "raw_date", "last_update")
+    schema = StructType([StructField("record_id", StringType()), StructField("raw_date", StringType()),
+                         StructField("last_update", StringType()), StructField("batch_id", LongType())])
+    paths = batch_paths(spark, quarantine_path)
+    if not paths:
+        return spark.createDataFrame([], schema).drop("batch_id")
+    return spark.read.schema(schema).parquet(*paths).drop("batch_id")
 
 
 def staged_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The staged time entries written by ``stream_time_entry_quarantine``."""
-    path = StreamFolders(folder).output("staged")
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(*batch_paths(spark, StreamFolders(folder).output("staged"))).drop("batch_id")
