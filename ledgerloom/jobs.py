@@ -374,11 +374,6 @@ def capture_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.capture_project_history(warehouse(spark, source_dir, "capture"), staging(spark, source_dir))
 
 
-def replay_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = dataset_folder(spark, source_dir, "replay")
-    return marts.replay_project_history(spark, root, staging(spark, source_dir))
-
-
 def build_finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.build_finance_mart(warehouse(spark, source_dir), staging(spark, source_dir))
 

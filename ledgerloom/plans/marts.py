@@ -136,41 +136,19 @@ def current_history(wh: Warehouse, st: Staging) -> DataFrame:
     return store.current()
 
 
-# Replayed loads: (run_ts, rule). Rules are built from the staged projects by
-# the number formed by the digits of the project id.
-REPLAY_LOADS = [
-    dt.datetime(2026, 1, 1),
-    dt.datetime(2026, 2, 1),
-    dt.datetime(2026, 3, 1),
-]
-
-
-def replay_loads(st: Staging) -> list[tuple[dt.datetime, DataFrame]]:
-    """The three loads of the replay: as is; changed and thinned; partly restored."""
-    base = finance.project_load(st).withColumn("__n", F.regexp_replace("project_id", "[^0-9]", "").try_cast("long"))
-    changed = base.withColumns(
-        {
-            "planned_end_date": F.when(F.col("__n") % 10 == 0, F.date_add("planned_end_date", 30))
-            .otherwise(F.col("planned_end_date")),
-            "project_name": F.when(F.col("__n") % 10 == 1, F.concat(F.col("project_name"), F.lit(" (renamed)")))
-            .otherwise(F.col("project_name")),
-        }
-    )
-    second = changed.filter(~F.coalesce(F.col("__n") % 10 == 2, F.lit(False)))
-    restored = base.filter(F.coalesce(F.col("__n") % 20 == 2, F.lit(False)))
-    third = second.unionByName(restored)
-    loads = [base, second, third]
-    return [(ts, df.drop("__n")) for ts, df in zip(REPLAY_LOADS, loads)]
-
+def replay_history(spark: SparkSession, root: str, loads: list[tuple[dt.datetime, DataFrame]]) -> DataFrame:
+    """Apply project loads in ``run_ts`` order into their own history, resuming after a stop.
 
-def replay_project_history(spark: SparkSession, root: str, st: Staging) -> DataFrame:
-    """Apply the replay loads in order into their own history, resuming after the last stored one."""
+    Each load is stored as its own version before the next is applied; a load
+    whose version is already committed is skipped, so a rerun after a stop
+    continues with the first load not yet applied. Returns the final history.
+    """
     store = HistoryStore(spark, f"{root.rstrip('/')}/replay/project_snapshot",
                          _project_load_schema(spark), "project_id", finance.TRACKED_COLUMNS)
     last = None
-    for run_ts, load in replay_loads(st):
-        last = store.capture(load, run_ts)
-    return last
+    for run_ts, load in sorted(loads, key=lambda pair: pair[0]):
+        last = store.capture(load.select(*finance.HISTORY_COLUMNS), run_ts)
+    return last if last is not None else store.empty()
 
 
 # -------------------------------------------------------------------- builds

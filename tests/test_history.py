@@ -69,21 +69,27 @@ def test_store_keeps_versions_and_rejects_bad_loads(spark, scratch):
     assert len(store.versions()) == 2
 
 
-def test_replay_shapes_and_resumes(spark, scratch):
-    projects = [{"projectid": f"P{n:09d}", "name": f"n{n}", "status": "Open", "planned_end_date": "2026-06-30"}
-                for n in range(40)]
-    st = staging(spark, project=projects)
-    final = marts.replay_project_history(spark, scratch, st)
-    rows = final.collect()
-    by_id = {}
-    for r in rows:
-        by_id.setdefault(int(r.project_id[1:]), []).append(r)
-    assert len(by_id[1]) == 1 and not by_id[1][0].project_name.endswith("(renamed)")
-    assert sorted((r.dbt_valid_from, r.dbt_valid_to) for r in by_id[2]) == [(T1, T2), (T3, None)]
-    assert sorted((r.dbt_valid_from, r.dbt_valid_to) for r in by_id[12]) == [(T1, T2)]
-    assert sorted((r.dbt_valid_from, r.dbt_valid_to) for r in by_id[10]) == [(T1, T2), (T2, None)]
-    again = marts.replay_project_history(spark, scratch, st)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+def test_replay_applies_loads_in_order_and_resumes(spark, scratch):
+    loads = [
+        (T3, _load(spark, [("P1", "a", "Done")])),
+        (T1, _load(spark, [("P1", "a", "Open"), ("P2", "b", "Open")])),
+        (T2, _load(spark, [("P1", "a", "Open")])),
+    ]
+    history = marts.replay_history(spark, scratch, [(ts, _full(spark, df)) for ts, df in loads])
+    got = sorted((r.project_id, r.project_status, r.dbt_valid_from, r.dbt_valid_to) for r in history.collect())
+    assert got == [("P1", "Done", T3, None), ("P1", "Open", T1, T3), ("P2", "Open", T1, T2)]
+    again = marts.replay_history(spark, scratch, [(ts, _full(spark, df)) for ts, df in loads])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, history.collect()))
+
+
+def _full(spark, df):
+    """Widen a three-column load to the project history's columns (others NULL)."""
+    from pyspark.sql import functions as F
+
+    schema = finance.project_load(staging(spark)).schema
+    return df.select(*[
+        F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
 
 
 def test_first_load_history_matches_stored_capture(spark, scratch):
