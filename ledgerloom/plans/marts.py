@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.operators.history import HistoryStore, version_token
-from ledgerloom.sources.store import committed_versions, latest_version, path_exists, touch, write_new
+from ledgerloom.sources.store import (
+    committed_versions, latest_version, path_exists, read_version, touch, write_new,
+)
 from ledgerloom.plans import audit, delivery, finance, hr
 from ledgerloom.plans.staging import Staging, stg_project
 from ledgerloom.sources import Sources
@@ -84,7 +86,7 @@ class Warehouse:
         version = latest_version(self.spark, self.path(area, table))
         if version is None:
             raise FileNotFoundError(f"{area}/{table} has no stored version")
-        df = self.spark.read.parquet(version)
+        df = read_version(self.spark, version)
         return df.drop(PARTITION_COLUMN) if _is_fact(table) else df
 
     def exists(self, area: str, table: str) -> bool:
@@ -101,6 +103,12 @@ class Warehouse:
         rows = [(t, self.read(a, t).count()) for a, t in pairs]
         return self.spark.createDataFrame(rows, COUNT_SCHEMA)
 
+    def register_views(self, area: str, tables: list[str], prefix: str = "") -> list[str]:
+        """Publish the newest stored version of each table as a temporary view."""
+        for table in tables:
+            self.read(area, table).createOrReplaceTempView(prefix + table)
+        return [prefix + t for t in tables]
+
     def marker(self, run_ts: dt.datetime, step: str) -> str:
         return f"{self.root}/refresh/{version_token(run_ts)}/{step}.done"
 
@@ -209,7 +217,7 @@ def run_declared_tests(wh: Warehouse, src: Sources, run_ts: dt.datetime | None =
     if run_ts is None:
         return results
     stamped = results.withColumn("run_ts", F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-    return wh.spark.read.parquet(write_new(stamped, f"{wh.root}/tests/{version_token(run_ts)}"))
+    return read_version(wh.spark, write_new(stamped, f"{wh.root}/tests/{version_token(run_ts)}"))
 
 
 def nightly_refresh(wh: Warehouse, src: Sources, run_ts: dt.datetime, as_of: dt.date = finance.DEFAULT_AS_OF) -> DataFrame:

@@ -290,3 +290,25 @@ class Staging:
     @cached_property
     def billing_rates(self) -> DataFrame:
         return stg_projectbillingrate(self.src)
+
+
+STAGED_VIEWS = {
+    "stg_businessunit": "businessunit", "stg_location": "location", "stg_client": "client",
+    "stg_consultant": "consultant", "stg_title": "title", "stg_consultanttitlehistory": "title_history",
+    "stg_project": "project", "stg_deliverable": "deliverable", "stg_consultantdeliverable": "time_entries",
+    "stg_projectexpense": "expenses", "stg_payroll": "payroll", "stg_projectbillingrate": "billing_rates",
+}
+
+
+def register_staging_views(st: Staging, prefix: str = "") -> list[str]:
+    """Publish every staged table as a temporary view, without storing it.
+
+    Views are lazy: a query over ``stg_project`` reads the raw table and parses
+    it when it runs, so analysts get the cleaned tables with no extra copy.
+    Returns the view names.
+    """
+    names = []
+    for view, attr in STAGED_VIEWS.items():
+        getattr(st, attr).createOrReplaceTempView(prefix + view)
+        names.append(prefix + view)
+    return names

@@ -11,9 +11,13 @@ versions stay until the storage's retention policy removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+SCHEMA_FILE = "_schema.json"
 
 
 def new_token() -> str:
@@ -64,9 +68,31 @@ def write_new(df: DataFrame, folder: str, prefix: str = "v=", partition_by: list
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # A partitioned write of no rows leaves no data file to infer a schema
+    # from; the schema beside the data keeps such a version readable. Spark's
+    # Parquet reader skips files whose names start with an underscore.
+    fs, p = _fs(df.sparkSession, f"{path}/{SCHEMA_FILE}")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(df.schema.json().encode("utf-8")))
+    finally:
+        out.close()
     return path
 
 
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read one stored version, using its saved schema when there is one."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    if not fs.exists(p):
+        return spark.read.parquet(path)
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
+
+
 def committed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[str]:
     """Paths of the committed version folders under ``folder``, oldest first."""
     folder = folder.rstrip("/")

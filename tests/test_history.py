@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from builders import staging
 from ledgerloom.operators.history import HistoryStore, RejectedLoad, apply_snapshot
 from ledgerloom.plans import finance, marts
+from ledgerloom.sources.store import committed_versions, read_version, write_new
 
 T1, T2, T3 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1)
 SCHEMA = "project_id string, project_name string, project_status string"
@@ -99,3 +100,32 @@ def test_first_load_history_matches_stored_capture(spark, scratch):
     stored = marts.capture_project_history(wh, st)
     memory = finance.first_load_history(st)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, memory.select(*stored.columns).collect()))
+
+
+def test_views_over_staging_and_stored_marts(spark, scratch):
+    from ledgerloom.plans.staging import register_staging_views
+    from builders import sources
+
+    src = sources(spark, project=[{"projectid": "P1", "name": "a", "actual_start_date": " 2024-01-05 "}],
+                  businessunit=[{"businessunitid": 1, "business_unit_name": "North"}])
+    st = staging(spark, project=[{"projectid": "P1", "name": "a", "actual_start_date": " 2024-01-05 "}])
+    names = register_staging_views(st, prefix="t_")
+    assert "t_stg_project" in names
+    row = spark.sql("SELECT project_id, actual_start_date FROM t_stg_project").first()
+    assert row.project_id == "P1" and row.actual_start_date == dt.date(2024, 1, 5)
+    wh = marts.Warehouse(spark, scratch)
+    marts.build_delivery_mart(wh, src)
+    wh.register_views("delivery", ["dim_business_unit"], prefix="t_")
+    assert spark.sql("SELECT business_unit_key FROM t_dim_business_unit").first()[0] == 1
+    marts.build_delivery_mart(wh, src)
+    assert len(committed_versions(spark, wh.path("delivery", "dim_business_unit"))) == 2
+
+
+def test_empty_partitioned_version_keeps_its_schema(spark, scratch):
+    df = spark.createDataFrame([], "month_key int, amount decimal(18,2)").withColumn("year", F.col("month_key"))
+    path = write_new(df, f"{scratch}/empty_fact", partition_by=["year"])
+    back = read_version(spark, path)
+    assert back.count() == 0
+    assert back.select("month_key", "amount").schema == df.select("month_key", "amount").schema
+    full = spark.createDataFrame([(202401, 5)], "month_key int, amount int")
+    assert read_version(spark, write_new(full, f"{scratch}/full")).collect() == [(202401, 5)]
