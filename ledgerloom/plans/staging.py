@@ -57,12 +57,14 @@ def stg_location(src: Sources) -> DataFrame:
 def stg_client(src: Sources) -> DataFrame:
     """Clients with their location's state and city; unknown locations give NULLs.
 
-    The location side has one row per nation, a fixed small table, so it is
-    broadcast.
+    The location side has one row per nation. No size is promised for it, so
+    no broadcast is forced: Spark broadcasts it only when its measured size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides
+    otherwise.
     """
     loc = stg_location(src)
     return src.client.join(
-        F.broadcast(loc), F.col("locationid") == F.col("location_id"), "left"
+        loc, F.col("locationid") == F.col("location_id"), "left"
     ).select(
         F.col("clientid").alias("client_id"),
         "client_name",
