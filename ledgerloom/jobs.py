@@ -449,5 +449,9 @@ def invoice_lag_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.invoice_lag_by_project(staging(spark, source_dir))
 
 
+def deliverable_estimate_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.deliverable_estimate_accuracy(staging(spark, source_dir))
+
+
 def attrition_by_unit_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return hrm.attrition_by_unit_year(Sources(spark, source_dir))

@@ -359,6 +359,45 @@ def invoice_lag_by_project(st: Staging) -> DataFrame:
     )
 
 
+def deliverable_estimate_accuracy(st: Staging) -> DataFrame:
+    """How well planned hours predicted the work, per project, over submitted deliverables.
+
+    A deliverable counts once its submission date is valid. Its actual hours are
+    the hours of its time entries with a valid work date (repeated entries count
+    again, as in the labor fact); a deliverable without entries has 0. It runs
+    over when its planned hours are known and fewer than its actual hours. The
+    ratio is actual over planned hours and is NULL when no planned hours are
+    known or they sum to 0.
+
+    Entries are reduced to one row per deliverable first (a map-side partial
+    aggregate, so a hot deliverable costs one row per task), then joined to the
+    deliverables, which are far fewer.
+    """
+    logged = st.time_entries.groupBy("deliverable_id").agg(F.sum("hours_worked").alias("logged"))
+    done = st.deliverable.filter(F.col("submission_date").isNotNull()).select(
+        "deliverable_id", "project_id", "planned_hours"
+    )
+    rows = done.join(logged, "deliverable_id", "left").withColumn(
+        "actual", F.coalesce(F.col("logged"), F.lit(0)).cast("decimal(28,2)")
+    )
+    over = F.col("planned_hours").isNotNull() & (F.col("actual") > F.col("planned_hours"))
+    per = rows.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("submitted_deliverables"),
+        F.sum("planned_hours").cast("decimal(28,2)").alias("planned_hours"),
+        F.sum("actual").cast("decimal(38,2)").alias("actual_hours"),
+        F.sum(over.cast("int")).cast("long").alias("overrun_deliverables"),
+    )
+    ratio = F.when(
+        F.col("planned_hours") != 0, F.col("actual_hours").cast("double") / F.col("planned_hours").cast("double")
+    )
+    return per.select(
+        "project_id", "submitted_deliverables", "planned_hours", "actual_hours",
+        (F.col("actual_hours") - F.coalesce(F.col("planned_hours"), F.lit(0))).cast("decimal(38,2)")
+        .alias("hours_variance"),
+        "overrun_deliverables", ratio.alias("actual_to_planned_ratio"),
+    )
+
+
 # ---------------------------------------------------------------- HR reports
 
 

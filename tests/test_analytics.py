@@ -112,3 +112,39 @@ def test_distinct_counts_are_exact(spark, data_dir):
     got = {r.year_month_int: r.active_consultants for r in approx.monthly_active_consultants(st).collect()}
     exact = st.time_entries.groupBy("year_month_int").agg(F.countDistinct("consultant_id").alias("n")).collect()
     assert got == {r.year_month_int: r.n for r in exact}
+
+
+def test_deliverable_estimate_accuracy_against_hand_count(spark):
+    from decimal import Decimal as D
+
+    from ledgerloom.plans import reports
+
+    st = staging(
+        spark,
+        deliverable=[
+            # P1: D1 runs over plan, D2 has no entries, D3 is not submitted, D4 has a bad submission date.
+            {"deliverableid": "D1", "projectid": "P1", "planned_hours": D("10.00"), "submission_date": "2024-03-01"},
+            {"deliverableid": "D2", "projectid": "P1", "planned_hours": D("5.00"), "submission_date": " 2024-04-02 "},
+            {"deliverableid": "D3", "projectid": "P1", "planned_hours": D("7.00"), "submission_date": None},
+            {"deliverableid": "D4", "projectid": "P1", "planned_hours": D("3.00"), "submission_date": "2024-02-30"},
+            # P2: planned hours unknown, so no ratio and no overrun.
+            {"deliverableid": "D5", "projectid": "P2", "planned_hours": None, "submission_date": "2024-05-01"},
+        ],
+        consultantdeliverable=[
+            {"recordid": "R1", "consultantid": "C1", "deliverableid": "D1", "date": "2024-02-01", "hours": D("6.00")},
+            # A repeated copy counts again.
+            {"recordid": "R1", "consultantid": "C1", "deliverableid": "D1", "date": "2024-02-01", "hours": D("6.00")},
+            # An unparsable work date is left out.
+            {"recordid": "R2", "consultantid": "C1", "deliverableid": "D1", "date": "not a date", "hours": D("50.00")},
+            {"recordid": "R3", "consultantid": "C2", "deliverableid": "D3", "date": "2024-02-02", "hours": D("4.00")},
+            {"recordid": "R4", "consultantid": "C2", "deliverableid": "D5", "date": "2024-02-03", "hours": D("2.50")},
+        ],
+    )
+    got = {r.project_id: r for r in reports.deliverable_estimate_accuracy(st).collect()}
+    assert set(got) == {"P1", "P2"}
+    p1, p2 = got["P1"], got["P2"]
+    assert (p1.submitted_deliverables, p1.planned_hours, p1.actual_hours) == (2, D("15.00"), D("12.00"))
+    assert (p1.hours_variance, p1.overrun_deliverables) == (D("-3.00"), 1)
+    assert math.isclose(p1.actual_to_planned_ratio, 12 / 15)
+    assert (p2.submitted_deliverables, p2.planned_hours, p2.actual_hours) == (1, None, D("2.50"))
+    assert (p2.hours_variance, p2.overrun_deliverables, p2.actual_to_planned_ratio) == (D("2.50"), 0, None)
