@@ -317,6 +317,10 @@ def utilization_by_unit_month(spark: SparkSession, source_dir: str) -> DataFrame
     return rep.utilization_by_unit_month(fact_hr_monthly(spark, source_dir))
 
 
+def bench_by_unit_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.bench_by_unit_month(fact_hr_monthly(spark, source_dir))
+
+
 # ------------------------------------------------------------------- approx
 
 def approx_distinct_consultants_per_project_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -415,3 +415,28 @@ def utilization_by_unit_month(hr_fact: DataFrame) -> DataFrame:
     )
     return agg.select("business_unit_key", "month_start_date", "headcount", "billable_hours",
                       "non_billable_hours", util.alias("utilization_rate"), "payroll_amount")
+
+
+def bench_by_unit_month(hr_fact: DataFrame) -> DataFrame:
+    """Consultants on the books but without billable work, per business unit and month.
+
+    A consultant is employed in a month when the HR fact counts them in
+    headcount, and on the bench when they are employed but logged no billable
+    hours that month. The HR fact repeats a consultant-month for each extra
+    promotion, so rows are first reduced to one per consultant and month; both
+    steps aggregate map-side before they shuffle.
+    """
+    per_consultant = (
+        hr_fact.filter(F.col("headcount_flag") == 1)
+        .groupBy("business_unit_key", "month_start_date", "consultant_id")
+        .agg(F.max("billable_hours").alias("billable_hours"))
+    )
+    idle = F.coalesce(F.col("billable_hours"), F.lit(0)) == 0
+    agg = per_consultant.groupBy("business_unit_key", "month_start_date").agg(
+        F.count(F.lit(1)).alias("employed_consultants"),
+        F.sum(idle.cast("int")).cast("long").alias("bench_consultants"),
+    )
+    return agg.select(
+        "business_unit_key", "month_start_date", "employed_consultants", "bench_consultants",
+        (F.col("bench_consultants").cast("double") / F.col("employed_consultants").cast("double")).alias("bench_rate"),
+    )

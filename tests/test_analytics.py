@@ -148,3 +148,31 @@ def test_deliverable_estimate_accuracy_against_hand_count(spark):
     assert math.isclose(p1.actual_to_planned_ratio, 12 / 15)
     assert (p2.submitted_deliverables, p2.planned_hours, p2.actual_hours) == (1, None, D("2.50"))
     assert (p2.hours_variance, p2.overrun_deliverables, p2.actual_to_planned_ratio) == (D("2.50"), 0, None)
+
+
+def test_bench_by_unit_month_counts_each_consultant_once(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from ledgerloom.plans import reports
+
+    jan = dt.date(2024, 1, 1)
+    fact = spark.createDataFrame(
+        [
+            # C1 has two rows in January (two promotions) and billable work: employed, not benched.
+            (1, jan, "C1", D("12.00"), 1),
+            (1, jan, "C1", D("12.00"), 1),
+            # C2 logged nothing billable, C3 has no hours recorded: both benched.
+            (1, jan, "C2", D("0.00"), 1),
+            (1, jan, "C3", None, 1),
+            # C4 is outside headcount (already left), so it counts nowhere.
+            (1, jan, "C4", D("0.00"), 0),
+            (2, jan, "C5", D("8.00"), 1),
+        ],
+        "business_unit_key int, month_start_date date, consultant_id string, billable_hours decimal(18,2), "
+        "headcount_flag int",
+    )
+    got = {r.business_unit_key: r for r in reports.bench_by_unit_month(fact).collect()}
+    assert (got[1].employed_consultants, got[1].bench_consultants) == (3, 2)
+    assert math.isclose(got[1].bench_rate, 2 / 3)
+    assert (got[2].employed_consultants, got[2].bench_consultants, got[2].bench_rate) == (1, 0, 0.0)
