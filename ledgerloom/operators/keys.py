@@ -1,25 +1,22 @@
-"""Gapless ordered surrogate keys (1..n) that scale past one partition.
+"""Gapless ordered surrogate keys (1..n) for tables of any size.
 
-``row_number()`` over an unpartitioned window moves every row into a single
-task. Instead the rows are split into ordered buckets whose boundaries are
-sampled once and frozen as literals, numbered inside each bucket, and shifted
-by the running total of the bucket sizes. The bucket of a row is a pure
-function of its sort key, so every evaluation of the plan agrees on it, and
-the result is exactly 1..n in key order however the input is partitioned.
-Sort-key ties are split by a hash of the whole row, so a hot key value does not
-pile up in one bucket; ties are numbered in an unspecified order.
+The rows are range-partitioned on the key's order, with a row hash last so that a
+frequent value spreads over partitions. The partition number is stored with the
+rows; each partition is then numbered on its own and shifted by the sizes of those
+before it. Ties are numbered in an unspecified order.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__seq_bucket"
-_SORT = "__seq_sort"
+from ledgerloom.session import checkpointed
+
+_PART = "__seq_part"
+_HASH = "__seq_hash"
 _OFFSET = "__seq_offset"
 
 
@@ -30,109 +27,23 @@ class Asc:
     column: str
     nulls_last: bool = True
 
+    def order(self) -> Column:
+        c = F.col(self.column)
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
 
-def _sort_struct(df: DataFrame, order: list[Asc]) -> Column:
-    fields: list[Column] = []
-    for i, o in enumerate(order):
-        c = F.col(o.column)
-        # The flag orders NULLs before or after every value; the value follows it.
-        flag = c.isNull() if o.nulls_last else c.isNotNull()
-        fields.append(flag.alias(f"f{i}"))
-        fields.append(c.alias(f"v{i}"))
-    fields.append(F.xxhash64(*[F.col(f"`{n}`") for n in df.columns]).alias("h"))
-    return F.struct(*fields)
-
-
-def _literal_struct(row, schema) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _bucket_expr(sort_col: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries <= the key, by binary search over bounds[lo:hi]."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(sort_col < bounds[mid], _bucket_expr(sort_col, bounds, lo, mid)).otherwise(
-        _bucket_expr(sort_col, bounds, mid + 1, hi)
-    )
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of the optimized plan, without running it."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return 1 << 62
 
-
-def _materialized(df: DataFrame) -> DataFrame:
-    from ledgerloom.session import checkpoint_dir
-
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
-def with_sequence_key(
-    df: DataFrame,
-    key_name: str,
-    order: list[Asc | str],
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 2048,
-    samples_per_bucket: int = 20,
-    seed: int = 17,
-    materialize: bool = False,
-    small_input_bytes: int = 64 << 20,
-) -> DataFrame:
+def with_sequence_key(df: DataFrame, key_name: str, order: list[Asc | str], partitions: int | None = None) -> DataFrame:
     """Add ``key_name`` = 1..n following ``order`` (ascending), without gaps.
 
-    Runs a count, a small sample (at most ``max_buckets * samples_per_bucket``
-    sort keys reach the driver) and one aggregate of bucket sizes; the final
-    numbering is a window partitioned by bucket. The input is evaluated more
-    than once, so it must be deterministic. With ``materialize`` an expensive
-    input is checkpointed to the shared checkpoint folder first (or persisted
-    when the session names none), so the passes read stored rows instead of
-    recomputing the plan.
+    Writes the rows once to the checkpoint folder. ``partitions`` defaults to the
+    session's number of shuffle partitions; one offset row for each is broadcast.
     """
-    order_spec = [o if isinstance(o, Asc) else Asc(o) for o in order]
-    cols = df.columns
-    if _estimated_bytes(df) <= small_input_bytes:
-        # The optimizer's size estimate (an upper bound for scans, filters and
-        # aggregates) says the input is small: number it in one ordered pass.
-        keyed = df.withColumn(_SORT, _sort_struct(df, order_spec))
-        return keyed.withColumn(key_name, F.row_number().over(Window.orderBy(_SORT)).cast("long")).select(key_name, *cols)
-    if materialize:
-        df = _materialized(df)
-    keyed = df.withColumn(_SORT, _sort_struct(df, order_spec))
-
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket))) if n else 1
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        fraction = min(1.0, buckets * samples_per_bucket / n)
-        sample = keyed.select(_SORT).sample(False, fraction, seed).orderBy(_SORT).collect()
-        step = max(1, len(sample) // buckets)
-        picked = [sample[i][0] for i in range(step, len(sample), step)][: buckets - 1]
-        sort_type = keyed.schema[_SORT].dataType
-        bounds = [_literal_struct(b, sort_type) for b in picked]
-        bucket = _bucket_expr(F.col(_SORT), bounds, 0, len(bounds)) if bounds else F.lit(0)
-
-    if buckets == 1:
-        # At most rows_per_bucket rows: one ordered window is the cheapest plan.
-        one = keyed.withColumn(key_name, F.row_number().over(Window.orderBy(_SORT)).cast("long"))
-        return one.select(key_name, *cols)
-
-    keyed = keyed.withColumn(_BUCKET, bucket.cast("int"))
-    sizes = keyed.groupBy(_BUCKET).count()
-    # One row per bucket (at most max_buckets): a single-partition running total is cheap.
-    offsets = sizes.select(
-        _BUCKET,
-        (F.sum("count").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias(_OFFSET),
-    ).fillna(0, subset=[_OFFSET])
-    numbered = keyed.join(F.broadcast(offsets), _BUCKET).withColumn(
-        key_name,
-        (F.col(_OFFSET) + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(_SORT))).cast("long"),
-    )
-    return numbered.select(key_name, *cols)
+    by = [(o if isinstance(o, Asc) else Asc(o)).order() for o in order] + [F.col(_HASH)]
+    hashed = df.withColumn(_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    ranged = hashed.repartitionByRange(*([partitions] if partitions else []), *by)
+    stored = checkpointed(ranged.withColumn(_PART, F.spark_partition_id()))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy(_PART).count().select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET))
+    place = F.row_number().over(Window.partitionBy(_PART).orderBy(*by))
+    numbered = stored.withColumn(key_name, place).join(F.broadcast(offsets), _PART)
+    return numbered.select((F.col(key_name) + F.col(_OFFSET)).cast("long").alias(key_name), *df.columns)

@@ -205,7 +205,7 @@ def fact_hr_monthly(
         F.when(counted, F.lit(1)).otherwise(F.lit(0)).alias("headcount_flag"),
     )
     return with_sequence_key(
-        rows, "hr_monthly_key", [Asc("consultant_id"), Asc("month_start_date")], materialize=True
+        rows, "hr_monthly_key", [Asc("consultant_id"), Asc("month_start_date")]
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-STORAGE_CONF = "ledgerloom.storage.dir"
+STORAGE_CONF = "spark.ledgerloom.storage.dir"
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew
 # splitting), UTC so that dates never shift, and no web UI.
@@ -46,10 +46,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, written once to the shared checkpoint folder and read from there.
+
+    A ``local[...]`` session that names no folder gets a fresh one.
+    """
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return df.checkpoint()
+
+
 def storage_root(spark: SparkSession) -> str:
     """Root folder for stored marts, history versions and stream state.
 
-    Taken from ``ledgerloom.storage.dir`` if set, else a folder inside the
+    Taken from ``spark.ledgerloom.storage.dir`` if set, else a folder inside the
     shared checkpoint directory. Only a ``local[...]`` session with neither
     set gets a fresh scratch folder; on a cluster the job fails instead, since
     every executor must see the same folder.

@@ -1,4 +1,4 @@
-"""Sequence keys are exactly 1..n in key order, whatever the bucketing."""
+"""Sequence keys are exactly 1..n in key order, however many partitions there are."""
 
 from pyspark.sql import functions as F
 
@@ -9,45 +9,38 @@ def _brute_force(rows, key):
     return sorted(rows, key=key)
 
 
-def test_single_bucket_matches_sorted_order(spark):
+def test_few_rows_match_sorted_order(spark):
     df = spark.createDataFrame([(f"P{i:04d}",) for i in (5, 3, 9, 1)], "id string")
     out = with_sequence_key(df, "k", ["id"]).orderBy("k").collect()
     assert [r.k for r in out] == [1, 2, 3, 4]
     assert [r.id for r in out] == ["P0001", "P0003", "P0005", "P0009"]
 
 
-def test_many_buckets_are_gapless_and_ordered(spark):
+def test_many_partitions_are_gapless_and_ordered(spark):
     n = 5000
     df = spark.range(n).select(((F.col("id") * 7919) % n).alias("v"), F.col("id").alias("payload")).repartition(13)
-    out = with_sequence_key(df, "k", ["v"], rows_per_bucket=300, small_input_bytes=0).collect()
+    out = with_sequence_key(df, "k", ["v"], partitions=17).collect()
     assert sorted(r.k for r in out) == list(range(1, n + 1))
     by_key = sorted(out, key=lambda r: r.k)
     assert [r.v for r in by_key] == sorted(r.v for r in out)
 
 
-def test_hot_key_and_nulls_last_across_buckets(spark):
+def test_hot_key_and_nulls_last_across_partitions(spark):
     # A third of the rows share one key value; NULL keys must come last.
     rows = [("hot", i) for i in range(400)] + [(f"k{i:04d}", i) for i in range(700)] + [(None, i) for i in range(100)]
     df = spark.createDataFrame(rows, "c string, m int")
-    out = with_sequence_key(df, "k", [Asc("c"), Asc("m")], rows_per_bucket=100, small_input_bytes=0).collect()
+    out = with_sequence_key(df, "k", [Asc("c"), Asc("m")], partitions=17).collect()
     assert sorted(r.k for r in out) == list(range(1, len(rows) + 1))
     ordered = sorted(out, key=lambda r: r.k)
     expected = _brute_force(rows, key=lambda t: (t[0] is None, t[0] or "", t[1]))
     assert [(r.c, r.m) for r in ordered] == expected
 
 
-def test_materialized_input_gives_the_same_keys(spark):
-    df = spark.range(1000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b"))
-    plain = with_sequence_key(df, "k", ["a", "b"], rows_per_bucket=150, small_input_bytes=0)
-    stored = with_sequence_key(df, "k", ["a", "b"], rows_per_bucket=150, materialize=True, small_input_bytes=0)
-    assert sorted(plain.collect()) == sorted(stored.collect())
-
-
-def test_small_input_fast_path_matches_bucketed_path(spark):
-    df = spark.range(800).select(((F.col("id") * 31) % 800).alias("v"))
-    fast = with_sequence_key(df, "k", ["v"])
-    bucketed = with_sequence_key(df, "k", ["v"], rows_per_bucket=90, small_input_bytes=0)
-    assert sorted(fast.collect()) == sorted(bucketed.collect())
+def test_many_more_partitions_than_the_rows_fill(spark):
+    df = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("v"), "id")
+    out = with_sequence_key(df, "k", ["v"], partitions=2000).orderBy("k").collect()
+    assert [r.k for r in out] == list(range(1, 60_001))
+    assert [r.v for r in out] == sorted((r.v for r in out), key=lambda v: (v is None, v or 0))
 
 
 def test_empty_input(spark):
