@@ -3,7 +3,7 @@
 A candidate search gives rows (bucket, id); two items can only be linked if they
 share a bucket. Comparing all pairs of a bucket grows with the square of its
 size, so buckets are worked through in rounds. An item's level is a property of
-its id, and each level has about a quarter of the items of the one below it. Each
+its id, and each level has about an eighth of the items of the one below it. Each
 round compares the items of one level with those up to that level, from the
 bucket's highest level down, and leaves out pairs that are already in one group.
 A group of copies closes in the first rounds, whatever its size, and when the
@@ -22,7 +22,7 @@ from ledgerloom.session import checkpointed
 
 def _level(item: Column) -> Column:
     h = F.xxhash64(item).bitwiseOR(F.lit(1 << 40))
-    return (F.log2(h.bitwiseAND(-h).cast("double")) / 2).cast("int")
+    return (F.log2(h.bitwiseAND(-h).cast("double")) / 3).cast("int")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -71,13 +71,10 @@ def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     columns of ``shared`` with the other item's, which have the prefix ``a_``.
     """
     own = [c for c in shared.columns if c not in ("bucket", "top")]
-    spark = shared.sparkSession
-    id_type = shared.schema["id"].dataType
-    edges = spark.createDataFrame([], f"a {id_type.simpleString()}, b {id_type.simpleString()}")
-    groups = components(edges)
-    open_rows = shared.withColumn("group", F.col("id"))
-    rounds = 0
-    while True:
+    id_type = shared.schema["id"].dataType.simpleString()
+    groups = shared.sparkSession.createDataFrame([], f"id {id_type}, group {id_type}")
+    open_rows, rounds = shared.withColumn("group", F.col("id")), 0
+    while not open_rows.isEmpty():
         pivots = open_rows.where(F.col("level") == F.col("top") - rounds).select(
             "bucket", *[F.col(c).alias(f"a_{c}") for c in [*own, "group"]])
         pairs = open_rows.join(pivots, "bucket").where(
@@ -85,12 +82,13 @@ def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame],
             & ((F.col("level") < F.col("a_level")) | ((F.col("level") == F.col("a_level")) & (F.col("id") < F.col("a_id")))))
         if possible is not None:
             pairs = pairs.where(possible)
-        found = confirm(pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct())
-        edges = groups.select(F.col("id").alias("a"), F.col("group").alias("b")).union(found.select("a", "b"))
-        groups = components(edges)
+        found = checkpointed(confirm(pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()))
         rounds += 1
-        now = shared.where(F.col("top") >= rounds).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+        open_rows = open_rows.where(F.col("top") >= rounds)
+        if found.isEmpty():
+            continue
+        groups = components(groups.toDF("a", "b").union(found.select("a", "b")))
+        now = open_rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
         several = now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
         open_rows = checkpointed(now.join(several.select("bucket"), "bucket", "left_semi").select(*shared.columns, "group"))
-        if open_rows.isEmpty():
-            return groups
+    return groups
