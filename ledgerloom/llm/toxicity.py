@@ -180,9 +180,13 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     cuts = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts
     wrong = np.array([(seen[1] < c).mean() + (seen[0] >= c).mean() for c in cuts])
     best = cuts[wrong == wrong.min()]
-    middle = float(best[len(best) // 2])
-    spread = max(float(np.abs(values[(values >= middle) == (y > 0)] - middle).mean()), 1e-6)
-    return Model(kernel.features.astype(np.int64), weights, 4 / spread, middle)
+    cut = float(best[len(best) // 2])
+    spread = float(np.abs(values[(values >= cut) == (y > 0)] - cut).mean())
+    low, high = values[values < cut].max(initial=cut - spread), values[values >= cut].min(initial=cut + spread)
+    gap = max(high - low, spread / 4, 1e-6)
+    # Below the gap's centre, as an insult with inserted characters scores less than the plain ones seen here.
+    middle = cut - 0.15 * gap
+    return Model(kernel.features.astype(np.int64), weights, 8 / gap, middle)
 
 
 def _probabilities(texts: pa.Array, model: Model, table: np.ndarray) -> np.ndarray:
