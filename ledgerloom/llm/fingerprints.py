@@ -27,6 +27,11 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _longer(step: int) -> Callable[[Column], Column]:
+    return lambda runs: F.zip_with(
+        runs, F.slice(runs, step + 1, F.greatest(F.size(runs) - step, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+
+
 def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
     """The hash of each run of ``size`` words between ASCII white space, A-Z lower-cased.
 
@@ -37,8 +42,7 @@ def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
     runs, width = F.transform(words, lambda w: F.xxhash64(w)), 1
     while width < size:  # runs that begin `step` words apart make runs that are `step` words longer
         step = min(width, size - width)
-        runs = _with(runs, lambda r, step=step: F.zip_with(
-            r, F.slice(r, step + 1, F.greatest(F.size(r) - step, F.lit(0))), lambda a, b: F.xxhash64(a, b)))
+        runs = _with(runs, _longer(step))
         width += step
     return _with(runs, lambda r: F.slice(r, 1, F.greatest(F.size(r) - size + 1, F.lit(1))))
 
