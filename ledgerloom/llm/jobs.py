@@ -88,9 +88,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.Model:
-    """The toxicity model of two thirds of the labelled documents."""
-    labels = _table(spark, source_dir, "labels").where((_fold(3) != 1) & F.col("toxic").isNotNull())
-    return toxicity.train(_table(spark, source_dir, "documents").select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    """The toxicity model of two thirds of the labelled documents, sampled by id before their texts are fetched."""
+    labels = _table(spark, source_dir, "labels").where(_fold(3) != 1).select("doc_id", "toxic")
+    most = toxicity.Training().documents
+    sample = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for y in (0, 1)]
+    # Two rows for each document that the training takes at most.
+    return toxicity.train(_table(spark, source_dir, "documents").select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

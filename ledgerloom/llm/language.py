@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.characters import codes_of, hashed
+from ledgerloom.llm.tables import sampled_texts
 
 UNKNOWN = "und"
 BITS = 16
@@ -112,8 +113,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", h
     sample = []
     head = F.substring("text", 1, how.characters)
     for number, language in enumerate(languages):
-        own = rows.where(F.col("lang") == language).select(F.xxhash64("text").alias("h"), head.alias("text"))
-        texts = [r.text for r in own.orderBy("h", "text").limit(how.documents).collect()]
+        texts = sampled_texts(rows.where(F.col("lang") == language).select(head.alias("text")), how.documents)
         sample += [(at, _weighted(at, counts, idf), number) for at, counts in _vectors(texts)]
     if not languages:
         return Model([], idf, np.zeros((1 << BITS, 0)), 1.0)

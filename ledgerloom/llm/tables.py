@@ -1,4 +1,4 @@
-"""Summaries of hashes in tables of a fixed size, small enough for every task at any input size.
+"""Summaries of a fixed size, small enough for every task at any input size.
 
 More input only makes them less sharp: a bit table lets more strangers through
 and a count table overstates more counts. Callers use them to leave work out,
@@ -29,6 +29,16 @@ def _gathered(cells: DataFrame, dtype: type) -> np.ndarray:
     return table
 
 
+def sampled_texts(rows: DataFrame, n: int) -> list[str]:
+    """Up to ``n`` values of the column ``text``, by their hashes; the same ones each time.
+
+    The hashes are looked through first, so that no more texts than needed travel.
+    """
+    hashed = rows.select("text", F.xxhash64("text").alias("h"))
+    last = hashed.select("h").orderBy("h").limit(n).agg(F.max("h")).first()[0]
+    return [r.text for r in hashed.where(F.col("h") <= F.lit(last)).limit(n).orderBy("h", "text").collect()]
+
+
 def bit_table(hashes: DataFrame) -> np.ndarray:
     """Which of 2**26 places the values of the first column (long) fall into."""
     h = F.col(hashes.columns[0])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.characters import codes_of, hashed
+from ledgerloom.llm.tables import sampled_texts
 
 BITS = 22
 STRETCH = 12
@@ -133,7 +134,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where(F.col("text").isNotNull() & (F.length("text") <= how.characters))
-    texts = {y: [r.text for r in rows.where(F.col("toxic") == y).orderBy(F.xxhash64("text"), "text").limit(how.documents).collect()] for y in (0, 1)}
+    texts = {y: sampled_texts(rows.where(F.col("toxic") == y), how.documents) for y in (0, 1)}
     share = len(texts[1]) / max(1, len(texts[0]) + len(texts[1]))
     flat = Model(np.zeros(0, np.int64), np.zeros(0), 0.0, -np.log(max(share, 1e-3) / max(1 - share, 1e-3)))
     if not texts[0] or not texts[1]:
