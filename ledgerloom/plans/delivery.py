@@ -197,7 +197,6 @@ def fact_project_delivery_snapshot(src: Sources, dims: dict[str, DataFrame] | No
     )
     return with_sequence_key(
         rows, "project_delivery_snapshot_key", ["project_id", "deliverable_id", "month_start_date"],
-
     )
 
 
