@@ -8,17 +8,29 @@ round compares the items of one level with those up to that level, from the
 bucket's highest level down, and leaves out pairs that are already in one group.
 A group of copies closes in the first rounds, whatever its size, and when the
 levels are exhausted every pair of a bucket was compared or had been joined.
+
+Many items that are nearly, but not quite, linked would still meet as pairs. Crowded
+buckets are therefore settled first: their items are dealt into blocks of bounded
+size, and each task compares two blocks in memory and returns only the links that
+join something.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpointed
 
+#: Buckets of more items than this are compared in blocks.
+CROWD = 100
+#: Elements of the sets in a block, about.
+_BLOCK_ELEMENTS = 1 << 19
+
 
 def _level(item: Column) -> Column:
     h = F.xxhash64(item).bitwiseOR(F.lit(1 << 40))
@@ -53,32 +65,86 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows (bucket, id) of buckets with two items or more, with their levels.
+    """The rows (bucket, id) of buckets with two items or more, with their levels and the buckets' sizes.
 
     Other columns are kept, for the test ``possible`` of :func:`linked_groups`.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.max(_level(F.col("id"))).alias("top"))
-    shared = members.join(sizes.where("n > 1").drop("n"), "bucket")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.max(_level(F.col("id"))).alias("top"))
+    shared = members.join(sizes.where("crowd > 1"), "bucket")
     return checkpointed(shared.withColumn("level", _level(F.col("id"))))
 
 
-def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame], possible: Column | None = None) -> DataFrame:
+def _families(shared: DataFrame) -> DataFrame:
+    """``id`` and ``family`` of the items in crowded buckets; buckets with a common item are one family."""
+    crowded = shared.where(F.col("crowd") > CROWD).select("bucket", "id")
+    first = crowded.groupBy("bucket").agg(F.min("id").alias("b"))
+    return components(crowded.join(first, "bucket").select(F.col("id").alias("a"), "b")).withColumnRenamed("group", "family")
+
+
+def _block_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links (a, b) that join all similar items of one block, or of two blocks with each other."""
+        rows = rows.sort_values(["block", "id"])
+        ids, block, sizes = rows["id"].to_numpy(), rows["block"].to_numpy(), rows["items"].map(len).to_numpy()
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        values, items = np.unique(np.concatenate(rows["items"].to_list()), return_inverse=True)
+        marked, group, found = np.zeros(len(values), bool), np.arange(len(ids)), []
+        within = rows["low"].iloc[0] == rows["high"].iloc[0]
+        second = int(np.searchsorted(block, block[0], "right"))
+        for a in range(second):
+            start = a + 1 if within else second
+            if start == len(ids):
+                break
+            own = items[bounds[a] : bounds[a + 1]]
+            marked[own] = True
+            both = np.add.reduceat(marked[items[bounds[start] :]], bounds[start:-1] - bounds[start], dtype=np.int64)
+            marked[own] = False
+            similar = start + np.flatnonzero(both * 100 >= (sizes[a] + sizes[start:] - both) * percent)
+            joined, at = np.unique(group[similar], return_index=True)
+            new = joined != group[a]
+            found += [(ids[a], ids[b]) for b in similar[at[new]]]
+            group[np.isin(group, joined[new])] = group[a]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return links
+
+
+def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all items of a family whose sets have 100 * intersection >= percent * union."""
+    members = families.join(sets, "id")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum(F.size("items")) / _BLOCK_ELEMENTS).alias("blocks"))
+    dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "items")
+    return meeting.groupBy("family", "low", "high").applyInPandas(_block_links(percent), "a long, b long")
+
+
+def _unsettled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets that still have items of several groups and families, with their present ``group``."""
+    now = rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    several = now.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("groups"), (F.min("family") != F.max("family")).alias("families"))
+    several = several.where("groups and families")
+    return checkpointed(now.join(several.select("bucket"), "bucket", "left_semi"))
+
+
+def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame], sets: DataFrame, percent: int,
+                  possible: Column | None = None) -> DataFrame:
     """``id`` and ``group`` of every item that is linked to another one.
 
-    ``shared`` comes from :func:`shared_buckets`. ``confirm`` takes pairs (a, b)
-    and returns those that are links, by whatever exact test it applies.
-    ``possible`` may rule out pairs of a bucket before that; it compares the
-    columns of ``shared`` with the other item's, which have the prefix ``a_``.
+    ``shared`` comes from :func:`shared_buckets`, and ``sets`` has (id, items) with
+    each item's distinct elements. Items are linked if their sets have 100 *
+    intersection >= percent * union. ``confirm`` takes pairs (a, b) and returns
+    those that are links. ``possible`` may rule out pairs of a bucket before that; it
+    compares the columns of ``shared`` with the other item's, which have the prefix ``a_``.
     """
-    own = [c for c in shared.columns if c not in ("bucket", "top")]
-    id_type = shared.schema["id"].dataType.simpleString()
-    groups = shared.sparkSession.createDataFrame([], f"id {id_type}, group {id_type}")
-    open_rows, rounds = shared.withColumn("group", F.col("id")), 0
+    families = checkpointed(_families(shared))
+    groups = components(_family_links(families, sets, percent))
+    open_rows = _unsettled(shared.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")), groups)
+    own, rounds = [c for c in open_rows.columns if c not in ("bucket", "top", "crowd")], 0
     while not open_rows.isEmpty():
-        pivots = open_rows.where(F.col("level") == F.col("top") - rounds).select(
-            "bucket", *[F.col(c).alias(f"a_{c}") for c in [*own, "group"]])
+        pivots = open_rows.where(F.col("level") == F.col("top") - rounds).select("bucket", *[F.col(c).alias(f"a_{c}") for c in own])
         pairs = open_rows.join(pivots, "bucket").where(
-            (F.col("group") != F.col("a_group"))
+            (F.col("group") != F.col("a_group")) & (F.col("family") != F.col("a_family"))
             & ((F.col("level") < F.col("a_level")) | ((F.col("level") == F.col("a_level")) & (F.col("id") < F.col("a_id")))))
         if possible is not None:
             pairs = pairs.where(possible)
@@ -88,7 +154,5 @@ def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame],
         if found.isEmpty():
             continue
         groups = components(groups.toDF("a", "b").union(found.select("a", "b")))
-        now = open_rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        several = now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        open_rows = checkpointed(now.join(several.select("bucket"), "bucket", "left_semi").select(*shared.columns, "group"))
+        open_rows = _unsettled(open_rows, groups)
     return groups

@@ -147,7 +147,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", t
 
     # Where two lines meet at their first common shingle, what is left of the shorter one bounds their overlap.
     overlap = F.least(F.col("n") - F.col("place"), F.col("a_n") - F.col("a_place"))
-    groups = linked_groups(shared, lambda pairs: confirmed(pairs, full, percent),
+    groups = linked_groups(shared, lambda pairs: confirmed(pairs, full, percent), full, percent,
                            possible=overlap * (100 + percent) >= (F.col("n") + F.col("a_n")) * percent)
 
     grouped = classes.select("id", "digest", "first", "times").join(groups, "id", "left").where("times > 1 or group is not null")

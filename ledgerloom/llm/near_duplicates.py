@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_col: str = "do
             (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * how.percent) & (equal >= least))
         return confirmed(likely.select("a", "b").distinct(), sets, how.percent).distinct()
 
-    groups = linked_groups(shared, confirm)
+    groups = linked_groups(shared, confirm, sets, how.percent)
     named = classes.join(groups, "id", "left").select("set_key", F.coalesce("group", "id").alias("component_id"))
     out = rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
     group = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

@@ -4,6 +4,7 @@ import pytest
 from llm.corpus import SCHEMA, documents
 from llm.corpus_rules import groups_of, jaccard_percent, lowered
 
+from ledgerloom.llm import groups
 from ledgerloom.llm.line_dedup import removals, without_repeated_lines
 
 
@@ -26,8 +27,9 @@ def expected(rows):
     return {(i, text, place[2]) for place, s, i, text in places if place != first[number[s]]}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_removed_lines_equal_those_of_comparing_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, crowd", [(1, 100), (2, 2)])
+def test_removed_lines_equal_those_of_comparing_all_pairs(spark, monkeypatch, seed, crowd):
+    monkeypatch.setattr(groups, "CROWD", crowd)
     docs = documents(spark, seed).where("doc_id is null or doc_id <> 10")  # 10 is shared by two texts
     found = removals(docs).join(docs.selectExpr("doc_id d", "text", "xxhash64(text) k").distinct(), on=None, how="cross")
     found = found.where("doc_id <=> d and text_key = k").selectExpr("doc_id", "text", "explode(removed.line)").collect()

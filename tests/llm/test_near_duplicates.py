@@ -4,6 +4,7 @@ import pytest
 from llm.corpus_rules import groups_of, jaccard_percent, lowered
 from llm.corpus import SCHEMA, documents
 
+from ledgerloom.llm import groups
 from ledgerloom.llm.groups import components
 from ledgerloom.llm.near_duplicates import near_duplicates
 
@@ -29,6 +30,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, seed):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_crowded_buckets_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(groups, "CROWD", 3)
+    monkeypatch.setattr(groups, "_BLOCK_ELEMENTS", 400)
+    docs = documents(spark, 3)
+    found = near_duplicates(docs).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected(docs.collect())
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
