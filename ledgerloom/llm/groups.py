@@ -1,18 +1,12 @@
 """Groups of linked items: exact links inside shared buckets, then connected components.
 
 A candidate search gives rows (bucket, id); two items can only be linked if they
-share a bucket. Comparing all pairs of a bucket grows with the square of its
-size, so buckets are worked through in rounds. An item's level is a property of
-its id, and each level has about an eighth of the items of the one below it. Each
-round compares the items of one level with those up to that level, from the
-bucket's highest level down, and leaves out pairs that are already in one group.
-A group of copies closes in the first rounds, whatever its size, and when the
-levels are exhausted every pair of a bucket was compared or had been joined.
-
-Many items that are nearly, but not quite, linked would still meet as pairs. Crowded
-buckets are therefore settled first: their items are dealt into blocks of bounded
-size, and each task compares two blocks in memory and returns only the links that
-join something.
+share a bucket. Comparing all pairs of a bucket grows with the square of its size, so
+crowded buckets are settled first: their items are dealt into blocks of bounded size,
+and each task compares two blocks in memory and returns only the links that join
+something. In the other buckets, all items meet the first one, which closes most
+groups of copies. The items that are still in different groups then meet each other;
+that is at most half of ``CROWD`` pairs for each row.
 """
 
 from __future__ import annotations
@@ -32,11 +26,6 @@ CROWD = 100
 _BLOCK_ELEMENTS = 1 << 19
 
 
-def _level(item: Column) -> Column:
-    h = F.xxhash64(item).bitwiseOR(F.lit(1 << 40))
-    return (F.log2(h.bitwiseAND(-h).cast("double")) / 3).cast("int")
-
-
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -65,20 +54,18 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows (bucket, id) of buckets with two items or more, with their levels and the buckets' sizes.
+    """The rows (bucket, id) of buckets with two items or more, with the buckets' sizes and smallest ids.
 
     Other columns are kept, for the test ``possible`` of :func:`linked_groups`.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.max(_level(F.col("id"))).alias("top"))
-    shared = members.join(sizes.where("crowd > 1"), "bucket")
-    return checkpointed(shared.withColumn("level", _level(F.col("id"))))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("id").alias("first"))
+    return checkpointed(members.join(sizes.where("crowd > 1"), "bucket"))
 
 
 def _families(shared: DataFrame) -> DataFrame:
     """``id`` and ``family`` of the items in crowded buckets; buckets with a common item are one family."""
-    crowded = shared.where(F.col("crowd") > CROWD).select("bucket", "id")
-    first = crowded.groupBy("bucket").agg(F.min("id").alias("b"))
-    return components(crowded.join(first, "bucket").select(F.col("id").alias("a"), "b")).withColumnRenamed("group", "family")
+    crowded = shared.where(F.col("crowd") > CROWD)
+    return components(crowded.select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("group", "family")
 
 
 def _block_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -140,19 +127,15 @@ def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     families = checkpointed(_families(shared))
     groups = components(_family_links(families, sets, percent))
     open_rows = _unsettled(shared.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")), groups)
-    own, rounds = [c for c in open_rows.columns if c not in ("bucket", "top", "crowd")], 0
-    while not open_rows.isEmpty():
-        pivots = open_rows.where(F.col("level") == F.col("top") - rounds).select("bucket", *[F.col(c).alias(f"a_{c}") for c in own])
-        pairs = open_rows.join(pivots, "bucket").where(
-            (F.col("group") != F.col("a_group")) & (F.col("family") != F.col("a_family"))
-            & ((F.col("level") < F.col("a_level")) | ((F.col("level") == F.col("a_level")) & (F.col("id") < F.col("a_id")))))
+    own = [c for c in open_rows.columns if c not in ("bucket", "first", "crowd")]
+    for meets in (F.col("id") == F.col("first"), F.lit(True)):
+        others = open_rows.where(meets).select("bucket", *[F.col(c).alias(f"a_{c}") for c in own])
+        pairs = open_rows.join(others, "bucket").where(
+            (F.col("a_id") < F.col("id")) & (F.col("group") != F.col("a_group")) & (F.col("family") != F.col("a_family")))
         if possible is not None:
             pairs = pairs.where(possible)
-        found = checkpointed(confirm(pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()))
-        rounds += 1
-        open_rows = open_rows.where(F.col("top") >= rounds)
-        if found.isEmpty():
-            continue
-        groups = components(groups.toDF("a", "b").union(found.select("a", "b")))
-        open_rows = _unsettled(open_rows, groups)
+        found = checkpointed(confirm(pairs.select(F.col("a_id").alias("a"), F.col("id").alias("b")).distinct()))
+        if not found.isEmpty():
+            groups = components(groups.toDF("a", "b").union(found.select("a", "b")))
+            open_rows = _unsettled(open_rows, groups)
     return groups
