@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,16 +48,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows, written once to the shared checkpoint folder and read from there.
+    """The rows, written once as Parquet to the shared checkpoint folder and read from there.
 
-    A ``local[...]`` session that names no folder gets a fresh one.
+    Parquet is smaller than Spark's own checkpoints, later steps read only the
+    columns they need, and its size tells Spark which joins can broadcast. A
+    ``local[...]`` session that names no folder gets a fresh one.
     """
     spark = df.sparkSession
     if not checkpoint_dir(spark):
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-    return df.checkpoint()
+    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def storage_root(spark: SparkSession) -> str:
