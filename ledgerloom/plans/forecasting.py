@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import month_number
@@ -172,21 +172,42 @@ def project_cost_at_completion_model(st: Staging, completed: str = "Completed",
 def fixed_price_revenue_by_progress(st: Staging, as_of: dt.date = fin.DEFAULT_AS_OF) -> DataFrame:
     """Fixed-price revenue recognized month by month as deliverable progress grows.
 
-    The tables hold each deliverable's progress only as of today, so progress
-    is spread evenly over the working window: from the actual (else planned)
-    start to the submission date (else ``as_of``), reaching the recorded
-    progress at its end. Each month-end in the window recognizes
-    ``price x (progress at this month-end - progress at the previous) / 100``;
-    the months of a deliverable add up to ``price x progress / 100``.
+    A month recognizes ``price x (progress at its last report - progress before) / 100``,
+    which is negative where progress falls back. The progress recorded with the
+    deliverable counts as its last report, on the submission date (else ``as_of``),
+    so the months of a deliverable add up to ``price x progress / 100``. Only
+    deliverables without reports have their progress spread evenly over time.
     """
     fixed = st.project.filter(F.col("project_type") == fin.FIXED).select("project_id")
-    d = st.deliverable.join(fixed, "project_id").filter(
-        F.col("price").isNotNull() & F.col("progress_pct").isNotNull()
-    ).select(
-        "project_id", "deliverable_id", "price", "progress_pct",
+    reports = st.progress_reports.filter(F.col("report_date") <= F.lit(as_of))
+    last = reports.groupBy("deliverable_id").agg(F.max("report_date").alias("last_report"))
+    d = st.deliverable.join(fixed, "project_id").filter(F.col("price").isNotNull()).join(last, "deliverable_id", "left").select(
+        "project_id", "deliverable_id", "price", "progress_pct", "last_report",
         F.coalesce("actual_start_date", "planned_start_date").alias("start"),
         F.least(F.coalesce("submission_date", F.lit(as_of)), F.lit(as_of)).alias("end"),
-    ).filter(F.col("start").isNotNull() & (F.col("start") <= F.col("end")))
+    )
+    reported = _revenue_of_reports(d.filter(F.col("last_report").isNotNull()), reports)
+    return reported.unionByName(_revenue_spread_evenly(d.filter(F.col("last_report").isNull() & F.col("progress_pct").isNotNull())))
+
+
+def _revenue_of_reports(d: DataFrame, reports: DataFrame) -> DataFrame:
+    """Revenue by the increase between the last reports of a deliverable's months."""
+    recorded = d.filter(F.col("progress_pct").isNotNull()).select(
+        "deliverable_id", F.greatest("end", "last_report").alias("day"), F.lit(True).alias("recorded"),
+        F.lit(None).cast("string").alias("record_id"), "progress_pct")
+    known = reports.select("deliverable_id", F.col("report_date").alias("day"), F.lit(False).alias("recorded"), "record_id", "progress_pct")
+    monthly = known.unionByName(recorded).groupBy("deliverable_id", month_number("day").alias("year_month_int")).agg(
+        F.max(F.struct("day", "recorded", "record_id", "progress_pct"))["progress_pct"].cast("double").alias("progress_to_date_pct"))
+    before = F.lag("progress_to_date_pct", 1, 0.0).over(Window.partitionBy("deliverable_id").orderBy("year_month_int"))
+    increases = monthly.withColumn("increase", F.col("progress_to_date_pct") - before)
+    return increases.join(d.select("project_id", "deliverable_id", "price"), "deliverable_id").select(
+        "project_id", "deliverable_id", "year_month_int", "progress_to_date_pct",
+        (F.col("increase") * F.col("price").cast("double") / 100.0).alias("revenue_recognized"))
+
+
+def _revenue_spread_evenly(d: DataFrame) -> DataFrame:
+    """Revenue as if progress had grown evenly from start to end; without a start by then, all of it falls on the end."""
+    d = d.withColumn("start", F.least("start", "end"))
     months = F.sequence(F.trunc("start", "MM"), F.trunc("end", "MM"), F.expr("INTERVAL 1 MONTH"))
     span = F.greatest(F.datediff("end", "start"), F.lit(1)).cast("double")
 

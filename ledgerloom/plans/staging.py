@@ -163,6 +163,16 @@ def stg_deliverable(src: Sources) -> DataFrame:
     )
 
 
+def stg_deliverable_progress_history(src: Sources) -> DataFrame:
+    """Progress reports with a valid date and a progress."""
+    return src.deliverable_progress_history.select(
+        F.col("recordid").alias("record_id"),
+        F.col("deliverableid").alias("deliverable_id"),
+        lenient_date("as_of_date").alias("report_date"),
+        F.col("progress").alias("progress_pct"),
+    ).filter(F.col("report_date").isNotNull() & F.col("progress_pct").isNotNull())
+
+
 def stg_consultantdeliverable(src: Sources) -> DataFrame:
     """Time entries with a valid work date, with month number and month-end date key."""
     parsed = src.consultantdeliverable.withColumn("work_date", lenient_date("date")).filter(
@@ -277,6 +287,10 @@ class Staging:
     def deliverable(self) -> DataFrame:
         return stg_deliverable(self.src)
 
+    @cached_property
+    def progress_reports(self) -> DataFrame:
+        return stg_deliverable_progress_history(self.src)
+
     @cached_property
     def time_entries(self) -> DataFrame:
         return stg_consultantdeliverable(self.src)

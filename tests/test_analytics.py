@@ -106,6 +106,30 @@ def test_progress_revenue_adds_up_to_price_times_progress(spark):
     assert sorted(r.year_month_int for r in rows if r.deliverable_id == "D1") == [202401, 202402, 202403]
 
 
+def test_progress_revenue_follows_the_reports(spark):
+    fixed = {"projectid": "P1", "price": 1000}
+    st = staging(
+        spark,
+        project=[{"projectid": "P1", "type": "Fixed"}],
+        deliverable=[
+            {**fixed, "deliverableid": "D1", "progress": 100, "actual_start_date": "2024-01-01", "submission_date": "2024-05-20"},
+            {**fixed, "deliverableid": "D2", "progress": 40, "submission_date": "2024-02-10"},
+            {**fixed, "deliverableid": "D3", "progress": 60, "actual_start_date": "2024-04-01", "submission_date": "2024-03-05"},
+        ],
+        deliverable_progress_history=[
+            {"recordid": "R1", "deliverableid": "D1", "as_of_date": "2024-01-10", "progress": 5},
+            {"recordid": "R2", "deliverableid": "D1", "as_of_date": "2024-01-31", "progress": 10},
+            {"recordid": "R3", "deliverableid": "D1", "as_of_date": "2024-01-31", "progress": 20},
+            {"recordid": "R4", "deliverableid": "D1", "as_of_date": "2024-03-02", "progress": 80},
+            {"recordid": "R5", "deliverableid": "D1", "as_of_date": "2024-04-02", "progress": 70},
+            {"recordid": "R6", "deliverableid": "D1", "as_of_date": "2024-04-31", "progress": 90},
+        ],
+    )
+    rows = forecasting.fixed_price_revenue_by_progress(st).collect()
+    assert {(r.deliverable_id, r.year_month_int): round(r.revenue_recognized, 6) for r in rows} == {
+        ("D1", 202401): 200, ("D1", 202403): 600, ("D1", 202404): -100, ("D1", 202405): 300, ("D2", 202402): 400, ("D3", 202403): 600}
+
+
 def test_distinct_counts_are_exact(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     st = Staging(Sources(spark, src))
