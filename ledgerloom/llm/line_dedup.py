@@ -33,25 +33,25 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts), split.flatten()
 
 
-def _rarity(words: Words, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For shingles that start at the given words, how often the rarest of their words occurs, at most."""
+def _rarity(words: Words, counts: np.ndarray, long: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each shingle, how often the rarest of its words occurs, at most.
+
+    It is 0 for a line of fewer than ``SHINGLE`` words: only equal lines share its shingle.
+    """
     each = counts[cell_of(words.hashes)]
-    least = each[starts]
-    for k in range(1, SHINGLE):
-        least = np.minimum(least, each[starts + k])
+    least = np.zeros(len(long), each.dtype)
+    least[long] = np.min([each[starts + k] for k in range(SHINGLE)], axis=0)
     return least
 
 
-def _shingled(lines: pa.Array) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of lines of five words or more: the first line's number, words, shingles, their first words and bounds."""
+def _shingled(lines: pa.Array) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of lines: the first line's number, words, shingles, which are of full length, the first words of those, and bounds."""
     for row, words in words_of(lines, blank_separated()):
-        hashes, first = words.shingles(SHINGLE)
-        n = np.diff(words.first)
-        long = np.repeat(n >= SHINGLE, np.diff(first))
-        own = np.where(n >= SHINGLE, np.diff(first), 0)
-        bounds = np.concatenate([[0], np.cumsum(own)])
-        starts = np.arange(bounds[-1]) + np.repeat(words.first[:-1] - bounds[:-1], own)
-        yield row, words, hashes[long], starts, bounds
+        hashes, bounds = words.shingles(SHINGLE)
+        own = np.diff(bounds)
+        long = np.repeat(np.diff(words.first) >= SHINGLE, own)
+        starts = np.arange(len(hashes)) + np.repeat(words.first[:-1] - bounds[:-1], own)
+        yield row, words, hashes, long, starts[long], bounds
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +76,9 @@ def repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", t
 
     ``line`` counts from 0, ``text_key`` is the text's xxhash64 and
     ``first_doc_id`` has the earliest line of the group. Lines are in order of
-    document id (null first) and position. Lines of fewer than five words, null
-    and empty texts are left alone. Rows that share an id and a text are one
+    document id (null first) and position. A line of fewer than five words repeats
+    only lines of the same words. Lines without words, null and empty texts are left
+    alone. Rows that share an id and a text are one
     document, so none of them loses a line to the other. An empty table gives an
     empty result.
     """
@@ -90,15 +91,15 @@ def repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", t
         for batch in batches:
             rows, numbers, lines = _lines(batch.column(1))
             at, sizes, digests, tokens, places, lengths = [], [], [], [], [], []
-            for row, words, hashes, starts, bounds in _shingled(lines):
-                rarity = _rarity(words, counts.value, starts)
+            for row, words, hashes, long, starts, bounds in _shingled(lines):
+                rarity = _rarity(words, counts.value, long, starts)
                 for k in np.flatnonzero(np.diff(bounds)):
                     own = slice(bounds[k], bounds[k + 1])
                     items, where = np.unique(hashes[own], return_index=True)
                     rare = rarity[own][where]
                     n = len(items)
                     head = np.argsort(rare, kind="stable")[: n - (n * percent + 99) // 100 + 1]
-                    shared = np.flatnonzero(rare[head] > 1)  # a word that occurs once is in no other line
+                    shared = np.flatnonzero(rare[head] > 1)  # no other line has the rest
                     at.append(row + k)
                     sizes.append(n)
                     digests.append(_digest(items))
@@ -132,7 +133,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", t
         seen = set()
         for batch in batches:
             digests, found = [], []
-            for _, _, hashes, _, bounds in _shingled(_lines(batch.column(0))[2]):
+            for _, _, hashes, _, _, bounds in _shingled(_lines(batch.column(0))[2]):
                 for k in np.flatnonzero(np.diff(bounds)):
                     items = np.unique(hashes[bounds[k] : bounds[k + 1]])
                     digest = _digest(items)
@@ -168,8 +169,8 @@ def removals(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_co
 def without_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with their repeated lines taken out of the text; all columns are kept.
 
-    A document that loses every line goes. Others, null and empty texts
-    included, stay as they are.
+    A document that loses every line with words goes. Others, null and empty
+    texts included, stay as they are.
     """
     gone = removals(docs, percent, id_col, text_col).select(
         F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("removed.line").alias("__gone"))
@@ -177,5 +178,5 @@ def without_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "do
     left = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("__gone", i))
     joined = docs.join(gone, F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__key")), "left")
     kept_rows = joined.withColumn("__left", F.when(F.col("__gone").isNotNull(), left))
-    kept_rows = kept_rows.where("__left is null or size(__left) > 0")
+    kept_rows = kept_rows.where(F.col("__left").isNull() | F.exists("__left", lambda line: line.rlike(r"[^\x20\x09-\x0d]")))
     return kept_rows.withColumn(text_col, F.when(F.col("__left").isNull(), text).otherwise(F.array_join("__left", "\n"))).select(*docs.columns)

@@ -11,8 +11,8 @@ from ledgerloom.llm.line_dedup import removals, without_repeated_lines
 def lines_of(text):
     for number, line in enumerate((text or "").split("\n")):
         words = re.findall("[^\x20\x09-\x0d]+", lowered(line))
-        if len(words) >= 5:
-            yield number, frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        if words:
+            yield number, frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
 
 
 def expected(rows):
@@ -44,7 +44,14 @@ def test_texts_keep_their_other_lines(spark):
     left = without_repeated_lines(docs)
     assert left.columns == docs.columns
     assert {(r.doc_id, r.text) for r in left.collect()} == {
-        (1, long + "\nshort\n\n"), (2, "own words stand here alone\nshort"), (4, None), (5, ""), (None, "x")}
+        (1, long + "\nshort\n\n"), (2, "own words stand here alone"), (4, None), (5, ""), (None, "x")}
+
+
+def test_repeated_short_lines_go_and_copies_with_them(spark):
+    text = "All rights reserved.\n\none two three four five six\nend"
+    rows = [(1, text), (2, text), (3, "all  rights reserved.\nAll rights\n \nEnd"), (4, " \n")]
+    docs = spark.createDataFrame([(*r, None, "s", 0, "x", 1, "y") for r in rows], SCHEMA)
+    assert {(r.doc_id, r.text) for r in without_repeated_lines(docs).collect()} == {(1, text), (3, "All rights\n "), (4, " \n")}
 
 
 def test_no_rows(spark):
