@@ -1,63 +1,159 @@
 """Passages that repeat across a corpus, removed by hashing.
 
-Texts are cut into lines, and lines into sentences, so that a passage is found
-wherever it stands in its paragraph. Each unit is normalised and hashed; of equal
-units the earliest in order of document and position stays.
+Two kinds of passages are looked for. Texts are cut into sentences, and of equal
+sentences the earliest in order of document and position stays; short ones are taken
+together. Besides, each run of ``RUN`` words that an earlier place has goes, wherever it
+begins and ends, so that all of a long passage is found inside other text.
+
+Hashing the run at every word would give as many rows as the corpus has words. Each run
+is therefore known by its smallest hash of ``MIN_WORDS`` words, which many neighbouring
+runs share. Equal runs have equal marks, so only runs whose mark occurs twice are hashed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import bit_table, may_hold
+from ledgerloom.llm.words import Words, blank_separated, words_of
 from ledgerloom.session import checkpointed
 
 #: Shorter units repeat by chance.
 MIN_WORDS = 8
+#: So many words in a row are a passage wherever they stand.
+RUN = 50
+_INSIDE = RUN - MIN_WORDS + 1
 
 _UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+_UNITS = "doc_id long, text_key long, start int, length int, digest binary"
+
+
+def _sentences(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and digest of each unit: a sentence of ``MIN_WORDS`` words, or shorter ones in a row that have as many."""
+    start, held = 0, []
+    for unit in _UNIT.finditer(text):
+        words = unit[0].encode().translate(_LOWER).split()
+        if not words:
+            continue
+        if not held or len(words) >= MIN_WORDS:
+            start, held = unit.end() - len(unit[0].lstrip()), []
+        held += words
+        if len(held) >= MIN_WORDS:
+            yield start, unit.end(), hashlib.blake2b(b" ".join(held), digest_size=16).digest()
+            held = []
+
+
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, mark and first word of each run of ``RUN`` words."""
+    hashes, at = words.runs(RUN)
+    if not len(at):
+        return hashes, hashes, at
+    short, first = words.runs(MIN_WORDS)
+    least = np.zeros(len(words.hashes), np.uint64)
+    least[first] = short
+    size = 1
+    while size < _INSIDE:  # least[i] is the smallest of the size hashes from i on
+        step = min(size, _INSIDE - size)
+        least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
+        size += step
+    return hashes, least[at], at
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mark of each stretch of runs that share it; one place can mark no more than ``_INSIDE`` runs."""
+    for batch in batches:
+        for _, words in words_of(batch.column(0), blank_separated()):
+            _, marks, at = _runs(words)
+            new = np.ones(len(at), bool)
+            new[1:] = (marks[1:] != marks[:-1]) | (at[1:] != at[:-1] + 1)
+            order = np.arange(len(at))
+            since = order - np.maximum.accumulate(np.where(new, order, 0))
+            yield pa.RecordBatch.from_arrays([pa.array(marks[since % _INSIDE == 0].view(np.int64))], ["mark"])
+
+
+def _run_units(column: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """Row, start, length and digest of the runs whose marks may be wanted."""
+    for row, words in words_of(column, blank_separated()):
+        hashes, marks, at = _runs(words)
+        found = may_hold(wanted, marks)
+        hashes, marks, at = hashes[found], marks[found], at[found]
+        characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+        text = np.searchsorted(words.first, at, "right") - 1
+        start, end = characters[words.starts[at]], characters[words.ends[at + RUN - 1]]
+        digests = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(np.stack([hashes, marks], 1).tobytes())])
+        yield row + text, start - characters[words.bounds[text]], end - start, digests.cast(pa.binary())
+
+
+def _units(wanted: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, start, end - start, digest) for row, text in enumerate(batch.column(2).to_pylist())
+                     for start, end, digest in _sentences(text or "")]
+            rows, starts, lengths, digests = zip(*found) if found else ((), (), (), ())
+            for at, start, length, digest in ((rows, starts, lengths, pa.array(digests, pa.binary())), *_run_units(batch.column(2), wanted())):
+                at = pa.array(at, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start, pa.int32()), pa.array(length, pa.int32()), digest],
+                    ["doc_id", "text_key", "start", "length", "digest"])
+
+    return units
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ordered spans without their overlaps; overlapping ones that the same document keeps become one."""
     for batch in batches:
-        rows, starts, lengths, digests = [], [], [], []
-        for row, text in enumerate(batch.column(2).to_pylist()):
-            for unit in _UNIT.finditer(text or ""):
-                words = unit[0].encode().translate(_LOWER).split()
-                if len(words) >= MIN_WORDS:
-                    lead = len(unit[0]) - len(unit[0].lstrip())
-                    rows.append(row)
-                    starts.append(unit.start() + lead)
-                    lengths.append(unit.end() - unit.start() - lead)
-                    digests.append(hashlib.blake2b(b" ".join(words), digest_size=12).digest())
-        at = pa.array(rows, pa.int64())
+        spans = batch.column(2)
+        counts = pc.list_value_length(spans).to_numpy()
+        row = np.repeat(np.arange(len(counts)), counts)
+        start, length, kept_by = spans.flatten().flatten()
+        start = start.to_numpy() + (row << 32)
+        end = start + length.to_numpy()
+        before = np.concatenate([[0], np.maximum.accumulate(end)])[:-1]
+        more = np.flatnonzero(end > before)
+        row, start, end, before, kept_by = row[more], start[more], end[more], before[more], kept_by.take(pa.array(more))
+        source = kept_by.dictionary_encode("encode").indices.to_numpy()
+        new = np.ones(len(more), bool)
+        new[1:] = (start[1:] >= before[1:]) | (source[1:] != source[:-1])
+        head = np.flatnonzero(new)
+        start = np.maximum(start, before)[head]
+        length = np.append(end[head[1:] - 1], end[-1:]) - start
+        merged = pa.StructArray.from_arrays(
+            [pa.array(start & 0xFFFFFFFF, pa.int32()), pa.array(length, pa.int32()), kept_by.take(pa.array(head))], ["start", "length", "first_doc_id"])
+        ends = np.searchsorted(row[head], np.arange(len(counts) + 1))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()), pa.array(digests, pa.binary())],
-            ["doc_id", "text_key", "start", "length", "digest"])
+            [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), merged)], ["doc_id", "text_key", "removed"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that lose passages: ``doc_id, text_key, removed``.
 
     ``removed`` is an array of (start, length, first_doc_id) in order of the original
-    text, counted in characters from 0; ``first_doc_id`` keeps the passage. Units are
-    compared without regard to A-Z case and white space. Those of fewer than
-    ``MIN_WORDS`` words, null and empty texts are left alone. Documents are in order of
-    id, null first; rows that share an id and a text are one document. Other columns
-    are ignored. An empty table gives an empty result.
+    text, counted in characters from 0, without overlaps; ``first_doc_id`` has the
+    passage first. Passages are compared without regard to A-Z case and white space. Null
+    and empty texts are left alone. Documents are in order of id, null first; rows that
+    share an id and a text are one document. Other columns are ignored. An empty table
+    gives an empty result.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
-    units = checkpointed(source.mapInArrow(_units, "doc_id long, text_key long, start int, length int, digest binary"))
-    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "text_key")).alias("first"), F.count("*").alias("times"))
-    later = units.join(first.where("times > 1"), "digest").where(~F.struct("doc_id", "start", "text_key").eqNullSafe(F.col("first")))
+    marks = source.select("text").mapInArrow(_marks, "mark long").groupBy("mark").count().where("count > 1")
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(marks.select("mark")))
+    units = checkpointed(source.mapInArrow(_units(lambda: wanted.value), _UNITS))
+    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "text_key", "length")).alias("first"), F.count("*").alias("times"))
+    # A run that overlaps its own first place is part of that.
+    own = F.struct("doc_id", "text_key").eqNullSafe(F.struct("first.doc_id", "first.text_key"))
+    later = units.join(first.where("times > 1"), "digest").where(~own | (F.col("start") >= F.col("first.start") + F.col("first.length")))
     span = F.struct("start", "length", F.col("first.doc_id").alias("first_doc_id"))
-    return later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(span)).alias("removed"))
+    spans = later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(span)).alias("removed"))
+    return spans.mapInArrow(_joined, "doc_id long, text_key long, removed array<struct<start: int, length: int, first_doc_id: long>>")
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -51,6 +51,18 @@ def test_passages_are_cut_out_but_for_the_first(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_long_passages_go_wherever_they_stand(spark):
+    words = [f"漢w{i}" for i in range(120)]
+    passage, listed = " ".join(words[:60]), "\n".join(f"{a} {b}." for a, b in zip(words[60::2], words[61::2]))
+    texts = {1: f"Before {passage} after.\n{listed}", 2: f"Ünlike words {passage.upper()} then others.", 3: listed,
+             4: " ".join(words[:49]), 5: "Few words.\nIn a row.\nAre taken together.", 6: "Few words. In a row. Are taken together.", 7: "so " * 130}
+    docs = spark.createDataFrame([(*r, None, "s", 0, "x", 1, "y") for r in texts.items()], SCHEMA)
+    left = {r.doc_id: r.text for r in without_repeated_passages(docs).collect()}
+    assert left == texts | {2: "Ünlike words  then others.", 3: "", 6: "", 7: "so " * 50 + " "}
+    found = {r.doc_id: [tuple(x) for x in r.removed] for r in repeated_passages(docs).collect()}
+    assert found[2] == [(13, len(passage), 1)]
+
+
 def test_token_counts_are_those_of_greedy_matching(spark, scratch):
     import base64
 
