@@ -49,3 +49,11 @@ def test_insults_are_found_with_inserted_characters(spark):
     assert {r.doc_id for r in toxicity.below(odd, model, 0.7).collect()} == {3, 4, 5}
     alone = toxicity.train(frame.where("toxic = 0"))
     assert all(0 <= r.score < 0.5 for r in toxicity.score(odd, alone).collect())
+
+
+def test_samples_hold_each_text_once(spark):
+    from ledgerloom.llm.tables import sampled_texts
+
+    rows = spark.createDataFrame([(f"text {i % 5}",) for i in range(100)], "text string")
+    assert sorted(sampled_texts(rows, 5)) == [f"text {i}" for i in range(5)]
+    assert len(set(sampled_texts(rows, 3))) == 3
