@@ -18,9 +18,12 @@ from ledgerloom.llm.mixing import mixture
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.repeated_passages import repeated_passages
 from ledgerloom.llm.token_counts import default_pieces, token_counts
+from ledgerloom.llm.token_files import default_tokenizer, read_tokens, write_tokens
 from ledgerloom.llm.warc import read_archive, record_table, write_archive
 from ledgerloom.session import storage_root
 
+#: The id that ends a document in token files.
+END_OF_TEXT = 2
 #: Documents that score this or more count as toxic.
 TOXIC = 0.7
 
@@ -74,6 +77,14 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_counts(_table(spark, source_dir, "documents"), default_pieces())
 
 
+def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to a new folder under the storage root, and lists what is read back: place, length and checksum."""
+    folder = f"{storage_root(spark)}/token-files-{uuid.uuid4().hex}"
+    write_tokens(_table(spark, source_dir, "documents"), folder, default_tokenizer(), END_OF_TEXT)
+    found = read_tokens(spark, folder)
+    return found.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def _fold(n: int) -> F.Column:
     """A document's fold of ``n``, by its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n

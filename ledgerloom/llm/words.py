@@ -35,6 +35,14 @@ def blank_separated() -> np.ndarray:
     return table
 
 
+def as_written() -> np.ndarray:
+    """Byte table for words between ASCII white space, with upper and lower case apart; 0 separates."""
+    table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # as in blank_separated
+    table[[32, *range(9, 14)]] = 0
+    return table
+
+
 def alphanumeric() -> np.ndarray:
     """Byte table for words of ASCII letters, digits and all non-ASCII characters, A-Z lower-cased."""
     table = _lowered()
