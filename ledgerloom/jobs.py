@@ -25,6 +25,7 @@ from ledgerloom.plans import finance as fin
 from ledgerloom.plans import forecasting as fc
 from ledgerloom.plans import hr as hrm
 from ledgerloom.plans import marts
+from ledgerloom.plans import performance as perf
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans import staging as stg
 from ledgerloom.plans.staging import Staging
@@ -321,6 +322,31 @@ def bench_by_unit_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.bench_by_unit_month(fact_hr_monthly(spark, source_dir))
 
 
+# -------------------------------------------------------------- performance
+
+def project_earned_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    f, _, rows = _snapshot_parts(spark, source_dir)
+    return perf.project_earned_value(f.st, rows)
+
+
+def business_unit_overhead(spark: SparkSession, source_dir: str) -> DataFrame:
+    return perf.business_unit_overhead(staging(spark, source_dir))
+
+
+def reconcile_financial_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = finance(spark, source_dir)
+    folder = dataset_folder(spark, source_dir, "reconciliation") + "/financial_snapshot"
+    return perf.reconcile_financial_snapshot(f.st, f.dim_project, folder, f.as_of)
+
+
+def prior_period_labor_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return perf.prior_period_labor_adjustments(staging(spark, source_dir))
+
+
+def unit_capacity_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    return perf.unit_capacity_outlook(staging(spark, source_dir), dim_consultant(spark, source_dir))
+
+
 # ------------------------------------------------------------------- approx
 
 def approx_distinct_consultants_per_project_month(spark: SparkSession, source_dir: str) -> DataFrame:

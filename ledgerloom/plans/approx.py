@@ -36,11 +36,10 @@ def _valid_entries(st: Staging) -> DataFrame:
 
 def distinct_consultants_per_project_month(st: Staging) -> DataFrame:
     """Distinct consultants logging valid time per project and month."""
+    # Repeats go before the join, so that a busy deliverable costs a row for each consultant and month.
+    e = _valid_entries(st).select("deliverableid", month_number("work_date").alias("year_month_int"), "consultantid").distinct()
     deliv = st.deliverable.select(F.col("deliverable_id").alias("deliverableid"), "project_id")
-    e = _valid_entries(st).join(deliv, "deliverableid").select(
-        "project_id", month_number("work_date").alias("year_month_int"), "consultantid"
-    )
-    pairs = e.distinct()
+    pairs = e.join(deliv, "deliverableid").select("project_id", "year_month_int", "consultantid").distinct()
     return pairs.groupBy("project_id", "year_month_int").agg(F.count("consultantid").alias("consultants"))
 
 

@@ -200,38 +200,33 @@ def int_consultant_cost_rate(st: Staging) -> DataFrame:
     )
 
 
-def priced_time_entries(st: Staging) -> DataFrame:
-    """Valid time entries with their project and the cost-rate period holding the work date.
-
-    Entries on unknown deliverables drop out; entries outside every period
-    keep NULL title and rate.
-    """
-    deliv = st.deliverable.select("deliverable_id", "project_id")
+def priced_time_entries(st: Staging, entries: DataFrame | None = None) -> DataFrame:
+    """Staged time entries, all by default, with the cost-rate period holding the work date; outside every period, title and rate are NULL."""
     rates = int_consultant_cost_rate(st).select("consultant_id", "valid_from", "valid_to", "title_id", "hourly_cost_rate")
-    entries = st.time_entries.select("consultant_id", "deliverable_id", "work_date", "hours_worked", "year_month_int")
-    return interval_join(entries.join(deliv, "deliverable_id"), rates, ["consultant_id"], "work_date",
-                         "valid_from", "valid_to", how="left")
+    entries = st.time_entries if entries is None else entries
+    return interval_join(entries, rates, ["consultant_id"], "work_date", "valid_from", "valid_to", how="left")
 
 
 def labor_by_title(st: Staging) -> DataFrame:
     """Hours, cost and entry count per project, month and title period held.
 
     This is the reduced time-entry stream every labor figure is derived from.
-    ``has_period`` tells whether a salaried period held the work date and
-    ``costed`` whether that period had a rate. Periods of one consultant never
-    overlap (each ends the day before the next event), so every entry lands in
-    exactly one group.
+    Entries are summed per deliverable before they meet their deliverable, so one
+    that carries a large share of all entries costs a row for each task and group.
+    ``has_period`` tells whether a salaried period held the work date and ``costed``
+    whether that period had a rate. Periods of one consultant never overlap (each
+    ends the day before the next event), so every entry lands in exactly one group.
+    Entries on unknown deliverables drop out.
     """
-    priced = priced_time_entries(st)
-    return priced.groupBy(
-        "project_id", "year_month_int", "title_id",
-        F.col("valid_from").isNotNull().alias("has_period"),
-        F.col("hourly_cost_rate").isNotNull().alias("costed"),
-    ).agg(
+    held = ["year_month_int", "title_id", "has_period", "costed"]
+    priced = priced_time_entries(st).withColumns({"has_period": F.col("valid_from").isNotNull(), "costed": F.col("hourly_cost_rate").isNotNull()})
+    summed = priced.groupBy("deliverable_id", *held).agg(
         F.sum("hours_worked").alias("hours"),
         F.sum(F.col("hours_worked") * F.col("hourly_cost_rate")).alias("cost"),
         F.count(F.lit(1)).alias("entries"),
     )
+    return summed.join(st.deliverable.select("deliverable_id", "project_id"), "deliverable_id").groupBy("project_id", *held).agg(
+        F.sum("hours").alias("hours"), F.sum("cost").alias("cost"), F.sum("entries").alias("entries"))
 
 
 def int_project_monthly_labor(st: Staging, by_title: DataFrame | None = None) -> DataFrame:
@@ -307,21 +302,19 @@ def int_project_monthly_revenue(st: Staging, by_title: DataFrame | None = None)
 # ----------------------------------------------------------------- the facts
 
 
+def _project_months(st: Staging, dim_project: DataFrame, as_of: dt.date) -> DataFrame:
+    """The staged projects that have a current version, with its keys, once for each month-end that they span."""
+    projects = st.project.withColumns({
+        "eff_start": F.coalesce("actual_start_date", "planned_start_date"),
+        "eff_end": F.coalesce("actual_end_date", "planned_end_date"),
+    }).join(current_projects(dim_project), "project_id")
+    spine = month_end_spine(projects, "eff_start", "eff_end", as_of, CALENDAR_START, CALENDAR_END)
+    return spine.withColumns({"month_key": date_key("month_end"), "year_month_int": month_number("month_end")})
+
+
 def project_month_spine(st: Staging, dim_project: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per project with a current version and each calendar month-end it spans."""
-    cur = current_projects(dim_project).select("project_id", "project_key")
-    projects = st.project.select(
-        "project_id",
-        F.coalesce("actual_start_date", "planned_start_date").alias("eff_start"),
-        F.coalesce("actual_end_date", "planned_end_date").alias("eff_end"),
-    ).join(cur, "project_id")
-    spine = month_end_spine(projects, "eff_start", "eff_end", as_of, CALENDAR_START, CALENDAR_END)
-    return spine.select(
-        "project_id", "project_key",
-        date_key("month_end").alias("month_key"),
-        "month_end",
-        month_number("month_end").alias("year_month_int"),
-    )
+    return _project_months(st, dim_project, as_of).select("project_id", "project_key", "month_key", "month_end", "year_month_int")
 
 
 SNAPSHOT_COLUMNS = [
@@ -370,13 +363,9 @@ def financial_snapshot_rows(st: Staging, dim_project: DataFrame, as_of: dt.date
     Every monthly input is reduced to project x month before it meets the
     spine, and the time entries are reduced once for cost, hours and revenue.
     """
-    spine = project_month_spine(st, dim_project, as_of)
-    cur = current_projects(dim_project).select("project_id", "client_key", "business_unit_key")
-    attrs = st.project.select("project_id", "contract_value", "estimated_budget", "progress_pct", "project_type")
     ym = ["project_id", "year_month_int"]
     rows = (
-        spine.join(cur, "project_id")
-        .join(attrs, "project_id")
+        _project_months(st, dim_project, as_of)
         .join(monthly_labor_figures(st, by_title), ym, "left")
         .join(other_monthly_revenue(st), ym, "left")
         .join(int_project_monthly_expense(st).select(*ym, "expense_cost"), ym, "left")
@@ -450,11 +439,9 @@ def fact_labor_cost(st: Staging, dim_project: DataFrame, dim_consultant: DataFra
     g = interval_join(g, versions, ["consultant_id"], "first_work_date", "dbt_valid_from", "dbt_valid_to", how="left")
     cur = current_projects(dim_project).select("project_id", "project_key")
     titles = st.title.select("title_id", hash_key("title_id").alias("title_key"))
-    known_deliverables = st.deliverable.select("deliverable_id", hash_key("deliverable_id").alias("deliverable_key"))
     billing = st.billing_rates.select("project_id", "title_id", "billing_rate")
     g = (
-        g.join(known_deliverables, "deliverable_id", "left")
-        .join(cur, "project_id", "left")
+        g.join(cur, "project_id", "left")
         .join(titles, "title_id", "left")
         .join(billing, ["project_id", "title_id"], "left")
     )
@@ -462,7 +449,7 @@ def fact_labor_cost(st: Staging, dim_project: DataFrame, dim_consultant: DataFra
     billing_rate = F.when(F.col("project_type") == TIME_AND_MATERIAL, F.col("billing_rate"))
     return g.select(
         F.col("month_end_date_key").alias("month_key"),
-        "consultant_key", "deliverable_key", "project_key", "title_key",
+        "consultant_key", hash_key("deliverable_id").alias("deliverable_key"), "project_key", "title_key",
         dec("hours_worked", 18, 2).alias("hours_worked"),
         dec("hourly_cost_rate", 21, 6).alias("internal_cost_rate"),
         dec(hours * F.col("hourly_cost_rate"), 38, 8).alias("labor_cost_amount"),

@@ -173,6 +173,18 @@ def stg_deliverable_progress_history(src: Sources) -> DataFrame:
     ).filter(F.col("report_date").isNotNull() & F.col("progress_pct").isNotNull())
 
 
+def stg_indirect_costs(src: Sources) -> DataFrame:
+    """Overhead postings; a month that isn't ``YYYYMM``, with or without blanks around it, is NULL."""
+    month = F.trim("yearmonth")
+    return src.indirect_costs.select(
+        F.col("recordid").alias("record_id"),
+        F.col("businessunitid").alias("business_unit_id"),
+        F.when(month.rlike("^[0-9]{4}(0[1-9]|1[0-2])$"), month.try_cast("int")).alias("year_month_int"),
+        F.col("category").alias("category_name"),
+        "amount",
+    )
+
+
 def stg_consultantdeliverable(src: Sources) -> DataFrame:
     """Time entries with a valid work date, with month number and month-end date key."""
     parsed = src.consultantdeliverable.withColumn("work_date", lenient_date("date")).filter(
@@ -291,6 +303,10 @@ class Staging:
     def progress_reports(self) -> DataFrame:
         return stg_deliverable_progress_history(self.src)
 
+    @cached_property
+    def indirect_costs(self) -> DataFrame:
+        return stg_indirect_costs(self.src)
+
     @cached_property
     def time_entries(self) -> DataFrame:
         return stg_consultantdeliverable(self.src)

@@ -79,10 +79,11 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "projectbillingrate": _schema(("projectid", S), ("titleid", S), ("rate", QTY)),
 }
 
-# Tables beside the audited ones: reference tables that stand in for the firm's location source, and progress reports.
+# Tables beside the audited ones: reference tables that stand in for the firm's location source, overhead postings and progress reports.
 SHARED_SCHEMAS: dict[str, StructType] = {
     "nation": _schema(("n_nationkey", I), ("n_name", S), ("n_regionkey", I)),
     "region": _schema(("r_regionkey", I), ("r_name", S)),
+    "indirect_costs": _schema(("recordid", S), ("businessunitid", L), ("yearmonth", S), ("category", S), ("amount", MONEY)),
     "deliverable_progress_history": _schema(("recordid", S), ("deliverableid", S), ("as_of_date", S), ("progress", PCT)),
 }
 
