@@ -3,6 +3,7 @@
 from ledgerloom.functions.columns import (
     date_key,
     div0,
+    exact_timestamp,
     exact_quotient,
     hash_key,
     hash_parts,
@@ -17,6 +18,7 @@ from ledgerloom.functions.columns import (
 __all__ = [
     "date_key",
     "div0",
+    "exact_timestamp",
     "exact_quotient",
     "hash_key",
     "hash_parts",

@@ -35,6 +35,12 @@ def lenient_date(c: ColumnOrName) -> Column:
     return F.when(t.rlike(DATE_PREFIX), F.substring(t, 1, 10).try_cast("date"))
 
 
+def exact_timestamp(c: ColumnOrName) -> Column:
+    """Parse timestamp text to ``timestamp_ntz``; NULL unless the trimmed text is a real ``yyyy-MM-dd HH:mm:ss``."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
+
+
 def lenient_timestamp(c: ColumnOrName) -> Column:
     """Parse timestamp text to ``timestamp_ntz``; a bare valid date means midnight.
 

@@ -1,7 +1,8 @@
 """One function per named job, each taking ``(spark, source_dir)``.
 
 ``source_dir`` is the folder holding the raw tables as ``<table>.parquet``.
-Pure queries return a lazy DataFrame. Jobs that store tables (mart builds,
+Queries return a lazy DataFrame, but those with sequence keys run Spark jobs to
+number their rows when they are called. Jobs that store tables (mart builds,
 history capture, streams) write under the storage root (see
 ``ledgerloom.session.storage_root``) in a folder derived from ``source_dir``,
 and return a DataFrame over what they stored.
@@ -34,7 +35,7 @@ from ledgerloom.streaming import jobs as strm
 from ledgerloom.sources import Sources
 from ledgerloom.sources.store import write_new
 
-# The load time of the scheduled refresh.
+# The load time of a refresh that names none.
 NIGHTLY_RUN_TS = dt.datetime(2026, 5, 3)
 
 
@@ -394,18 +395,19 @@ def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------- stored marts, history
 
 def warehouse(spark: SparkSession, source_dir: str, area: str = "warehouse") -> marts.Warehouse:
-    """Stored marts of one source folder. Each storing job family keeps its own
-    area, so that jobs can run in any order: a refresh that stores a later
-    history version never makes an earlier-dated capture look out of order."""
+    """Stored marts and history of one source folder. The nightly refresh has an
+    area of its own, as its later loads would make an earlier-dated capture look
+    out of order."""
     return marts.Warehouse(spark, dataset_folder(spark, source_dir, area))
 
 
-def capture_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.capture_project_history(warehouse(spark, source_dir, "capture"), staging(spark, source_dir))
+def capture_project_history(spark: SparkSession, source_dir: str, run_ts: dt.datetime = fin.FIRST_LOAD_TS) -> DataFrame:
+    return marts.capture_project_history(warehouse(spark, source_dir), staging(spark, source_dir), run_ts)
 
 
-def build_finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.build_finance_mart(warehouse(spark, source_dir), staging(spark, source_dir))
+def build_finance_mart(spark: SparkSession, source_dir: str, as_of: dt.date = fin.DEFAULT_AS_OF) -> DataFrame:
+    """Builds on the history that ``capture_project_history`` stored."""
+    return marts.build_finance_mart(warehouse(spark, source_dir), staging(spark, source_dir), as_of)
 
 
 def build_delivery_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,8 +422,10 @@ def run_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.run_declared_tests(warehouse(spark, source_dir), Sources(spark, source_dir))
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.nightly_refresh(warehouse(spark, source_dir, "nightly"), Sources(spark, source_dir), NIGHTLY_RUN_TS)
+def nightly_refresh(spark: SparkSession, source_dir: str, run_ts: dt.datetime = NIGHTLY_RUN_TS,
+                    as_of: dt.date = fin.DEFAULT_AS_OF) -> DataFrame:
+    """Each night's ``run_ts`` gives new tables; the same one again finishes what was left undone."""
+    return marts.nightly_refresh(warehouse(spark, source_dir, "nightly"), Sources(spark, source_dir), run_ts, as_of)
 
 
 def quarantine_table(spark: SparkSession, source_dir: str) -> DataFrame:

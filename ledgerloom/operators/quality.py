@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,33 @@ def duplicate_values(df: DataFrame, table: str, columns: list[str], sep: str = "
     )
 
 
+def column_failures(df: DataFrame, table: str, tests: list[tuple[str, str, list | None]]) -> DataFrame:
+    """(table_name, column_name, test, failures) for all of a table's column tests, from one scan.
+
+    ``tests`` has column, test and accepted values. Failures are NULL rows for
+    ``not_null``, values held by more than one row for ``unique`` and different values
+    outside the list for ``accepted_values``; the last two ignore NULL. Each column's
+    values are counted by their text, on the map side first.
+    """
+    counted = {c for c, test, _ in tests if test != "not_null"}
+    names = list(dict.fromkeys(c for c, _, _ in tests))
+    texts = [F.col(f"`{c}`").cast("string") if c in counted else F.when(F.col(f"`{c}`").isNotNull(), F.lit("")) for c in names]
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("c"), t.alias("v")) for i, t in enumerate(texts)])).alias("s"))
+    counts = values.groupBy("s.c", "s.v").agg(F.count(F.lit(1)).alias("n"))
+
+    def failures(column: str, test: str, accepted: list | None) -> Column:
+        own, value = F.col("c") == names.index(column), F.col("v")
+        if test == "not_null":
+            return F.coalesce(F.sum(F.when(own & value.isNull(), F.col("n"))), F.lit(0))
+        if test == "unique":
+            return F.count_if(own & value.isNotNull() & (F.col("n") > 1))
+        return F.count_if(own & value.isNotNull() & ~value.isin([str(a) for a in accepted]))
+
+    sums = counts.agg(*[failures(*test).cast("long").alias(f"f{i}") for i, test in enumerate(tests)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(test).alias("test"), F.col(f"f{i}").alias("failures")) for i, (c, test, _) in enumerate(tests)])
+    return sums.select(F.inline(rows)).select(F.lit(table).alias("table_name"), "column_name", "test", "failures")
+
+
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, relation: str) -> DataFrame:
     """(relation, value, child_rows) for non-NULL child values with no parent row.
 

@@ -170,35 +170,20 @@ DECLARED_TESTS: list[tuple[str, str, str, object]] = [
 def run_declared_tests(tables: dict[str, DataFrame], tests=None) -> DataFrame:
     """One row per declared assertion: (table_name, column_name, test, failures, passed).
 
-    ``failures`` is the number of rows the assertion's violation query
-    returns: NULL rows, repeated values, orphan child rows or distinct
-    unaccepted values. NULL-count tests of one table share a single pass.
+    ``failures`` is the number of rows the assertion's violation query returns: NULL
+    rows, repeated values, orphan child rows or distinct unaccepted values. All column
+    tests of a table share a single scan.
     """
     tests = tests or DECLARED_TESTS
-    frames = []
-    by_table: dict[str, list[str]] = {}
-    for table, column, test, _ in tests:
-        if test == "not_null":
-            by_table.setdefault(table, []).append(column)
-    for table, cols in by_table.items():
-        frames.append(
-            q.null_counts(tables[table], table, cols).select(
-                "table_name", "column_name", F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")
-            )
-        )
+    by_table: dict[str, list] = {}
+    for table, column, test, arg in tests:
+        if test != "relationships":
+            by_table.setdefault(table, []).append((column, test, arg))
+    frames = [q.column_failures(tables[table], table, own) for table, own in by_table.items()]
     for table, column, test, arg in tests:
-        df = tables[table]
-        if test == "unique":
-            v = q.duplicate_values(df, table, [column]).agg(F.count(F.lit(1)).alias("failures"))
-        elif test == "relationships":
+        if test == "relationships":
             parent, pcol = arg
-            v = q.orphans(df, column, tables[parent], pcol, f"{table}.{column}").agg(
-                F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures")
-            )
-        elif test == "accepted_values":
-            v = q.unaccepted_values(df, column, list(arg), f"{table}.{column}").agg(F.count(F.lit(1)).alias("failures"))
-        else:
-            continue
-        frames.append(v.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                               F.lit(test).alias("test"), F.col("failures").cast("long").alias("failures")))
+            missing = q.orphans(tables[table], column, tables[parent], pcol, f"{table}.{column}")
+            frames.append(missing.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("long").alias("failures")).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), "failures"))
     return _union(frames).withColumn("passed", F.col("failures") == 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import lenient_date, month_start
+from ledgerloom.functions import div0, lenient_date, month_start
 from ledgerloom.operators.keys import Asc, with_sequence_key
 from ledgerloom.operators.temporal import interval_join
 from ledgerloom.sources import Sources
@@ -198,7 +198,7 @@ def fact_hr_monthly(
         "billable_hours", "non_billable_hours",
         (F.col("billable_hours") + F.col("non_billable_hours")).cast("decimal(19,2)").alias("total_hours_worked"),
         F.lit(AVAILABLE_HOURS_PER_MONTH).cast("int").alias("available_hours"),
-        (F.col("billable_hours").cast("double") / F.lit(float(AVAILABLE_HOURS_PER_MONTH))).alias("utilization_rate"),
+        div0(F.col("billable_hours").cast("double"), F.lit(float(AVAILABLE_HOURS_PER_MONTH))).alias("utilization_rate"),
         F.col("salary").alias("annual_salary"),
         "payroll_amount",
         F.when(F.col("promoted").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_promoted"),

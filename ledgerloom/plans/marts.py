@@ -73,13 +73,13 @@ class Warehouse:
         return HistoryStore(self.spark, f"{self.root}/history/project_snapshot", _project_load_schema(self.spark),
                             "project_id", finance.TRACKED_COLUMNS)
 
-    def store(self, area: str, table: str, df: DataFrame) -> int:
+    def store(self, area: str, table: str, df: DataFrame, label: str = "") -> int:
         """Commit ``df`` as the newest version of ``area/table``; return its row count."""
         if table in FACT_YEAR:
             write_new(df.withColumn(PARTITION_COLUMN, FACT_YEAR[table]()), self.path(area, table),
-                      partition_by=[PARTITION_COLUMN])
+                      partition_by=[PARTITION_COLUMN], label=label)
         else:
-            write_new(df, self.path(area, table))
+            write_new(df, self.path(area, table), label=label)
         return self.read(area, table).count()
 
     def read(self, area: str, table: str) -> DataFrame:
@@ -92,11 +92,15 @@ class Warehouse:
     def exists(self, area: str, table: str) -> bool:
         return bool(committed_versions(self.spark, self.path(area, table)))
 
-    def store_all(self, area: str, tables: dict[str, DataFrame], threads: int = BUILD_THREADS) -> list[tuple[str, int]]:
+    def has_build(self, area: str, tables: list[str], label: str) -> bool:
+        """Whether every table has a version with this label."""
+        return all(any(v.endswith(f".{label}") for v in committed_versions(self.spark, self.path(area, t))) for t in tables)
+
+    def store_all(self, area: str, tables: dict[str, DataFrame], threads: int = BUILD_THREADS, label: str = "") -> list[tuple[str, int]]:
         """Store independent tables concurrently; (name, rows) in the order given."""
         names = list(tables)
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            rows = list(pool.map(lambda n: self.store(area, n, tables[n]), names))
+            rows = list(pool.map(lambda n: self.store(area, n, tables[n], label), names))
         return list(zip(names, rows))
 
     def counts(self, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -136,14 +140,6 @@ def capture_project_history(wh: Warehouse, st: Staging, run_ts: dt.datetime = fi
     return wh.history().capture(finance.project_load(st), run_ts)
 
 
-def current_history(wh: Warehouse, st: Staging) -> DataFrame:
-    """The newest stored history; the first load is captured if none is stored yet."""
-    store = wh.history()
-    if not store.versions():
-        store.capture(finance.project_load(st), finance.FIRST_LOAD_TS)
-    return store.current()
-
-
 def replay_history(spark: SparkSession, root: str, loads: list[tuple[dt.datetime, DataFrame]]) -> DataFrame:
     """Apply project loads in ``run_ts`` order into their own history, resuming after a stop.
 
@@ -162,16 +158,52 @@ def replay_history(spark: SparkSession, root: str, loads: list[tuple[dt.datetime
 # -------------------------------------------------------------------- builds
 
 
-def build_finance_mart(wh: Warehouse, st: Staging, history: DataFrame | None = None,
-                       as_of: dt.date = finance.DEFAULT_AS_OF) -> DataFrame:
-    """Store the eleven finance tables; return (table_name, rows) as stored."""
-    history = current_history(wh, st) if history is None else history
-    f = finance.Finance(st, history, as_of)
-    tables = f.tables()
-    counts = wh.store_all("finance", {name: tables[name] for name in FINANCE_TABLES})
+def _build_label(history_version: str, as_of: dt.date) -> str:
+    return f"{history_version}.as_of={as_of:%Y%m%d}"
+
+
+def build_finance_mart(wh: Warehouse, st: Staging, as_of: dt.date = finance.DEFAULT_AS_OF, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Store the eleven finance tables; return (table_name, rows) as stored.
+
+    The project dimension is the history captured at ``run_ts``, by default the newest.
+    Each table's version is labelled with it. Without any captured history, the staged
+    projects count as a first load. The history itself stays as it is.
+    """
+    store = wh.history()
+    versions = [version_token(run_ts)] if run_ts else store.versions()[-1:]
+    history = store.read(versions[0]) if versions else finance.first_load_history(st)
+    tables = finance.Finance(st, history, as_of).tables()
+    label = _build_label(*(versions or ["first-load"]), as_of)
+    counts = wh.store_all("finance", {name: tables[name] for name in FINANCE_TABLES}, label=label)
     return wh.spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+def take_in_extract(wh: Warehouse, st: Staging, run_ts: dt.datetime, as_of: dt.date = finance.DEFAULT_AS_OF) -> None:
+    """Capture the projects of one source extract, then build the finance mart on that history.
+
+    An extract that was taken in before, with the same ``run_ts`` and ``as_of``, changes nothing.
+    """
+    capture_project_history(wh, st, run_ts)
+    if not wh.has_build("finance", FINANCE_TABLES, _build_label(version_token(run_ts), as_of)):
+        build_finance_mart(wh, st, as_of, run_ts)
+
+
+def project_version_usage(wh: Warehouse) -> DataFrame:
+    """Each stored project version with the number of fact rows that point to it, and their labor cost."""
+    counts = ["snapshot_rows", "labor_rows", "expense_rows"]
+    facts = ["fact_project_financial_snapshot", "fact_labor_cost", "fact_project_expense"]
+    used = None
+    for own, fact in zip(counts, facts):
+        cost = F.sum("labor_cost") if fact == "fact_project_financial_snapshot" else F.lit(None)
+        rows = wh.read("finance", fact).groupBy("project_key").agg(F.count(F.lit(1)).alias(own), cost.cast("decimal(38,8)").alias("labor_cost"))
+        used = rows if used is None else used.unionByName(rows, allowMissingColumns=True)
+    used = used.groupBy("project_key").agg(*[F.sum(c).alias(c) for c in counts], F.sum("labor_cost").alias("labor_cost"))
+    versions = wh.read("finance", "fin_dim_project").select("project_id", "project_key", "project_status", "dbt_valid_from", "dbt_valid_to", "is_current")
+    return versions.join(used, "project_key", "left").select(
+        "project_id", "project_key", "project_status", "dbt_valid_from", "dbt_valid_to", "is_current",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("labor_cost", F.lit(0)).cast("decimal(38,8)").alias("labor_cost"))
+
+
 def build_delivery_mart(wh: Warehouse, src: Sources) -> DataFrame:
     """Store the five delivery dimensions, then the fact over the stored dimensions."""
     builders = {
@@ -223,23 +255,23 @@ def run_declared_tests(wh: Warehouse, src: Sources, run_ts: dt.datetime | None =
 def nightly_refresh(wh: Warehouse, src: Sources, run_ts: dt.datetime, as_of: dt.date = finance.DEFAULT_AS_OF) -> DataFrame:
     """Snapshot, rebuild the three marts, then run the declared tests, in that order.
 
-    Each finished step leaves a marker for ``run_ts``; rerunning the same
-    ``run_ts`` after a stop skips finished steps, and the history store never
+    Each finished step leaves a marker for ``run_ts`` and ``as_of``; rerunning the
+    same ones after a stop skips finished steps, and the history store never
     applies a load twice, so the result equals one uninterrupted run. Test
     failures are stored and reported, not raised.
     """
     st = Staging(src)
-    wh.history().capture(finance.project_load(st), run_ts)
+    capture_project_history(wh, st, run_ts)
     steps = [
-        ("finance", lambda: build_finance_mart(wh, st, wh.history().current(), as_of)),
+        ("finance", lambda: build_finance_mart(wh, st, as_of, run_ts)),
         ("delivery", lambda: build_delivery_mart(wh, src)),
         ("hr", lambda: build_hr_mart(wh, src)),
         ("tests", lambda: run_declared_tests(wh, src, run_ts)),
     ]
     for name, step in steps:
-        if not wh.step_done(run_ts, name):
+        if not wh.step_done(run_ts, f"{name}.{as_of:%Y%m%d}"):
             step()
-            wh.mark_done(run_ts, name)
+            wh.mark_done(run_ts, f"{name}.{as_of:%Y%m%d}")
     pairs = [("finance", t) for t in FINANCE_TABLES] + [("delivery", t) for t in DELIVERY_TABLES] + \
         [("hr", t) for t in HR_TABLES]
     history_rows = wh.history().current().count()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import (
     date_key,
     lenient_date,
+    exact_timestamp,
     lenient_timestamp,
     month_end,
     month_number,
@@ -114,7 +115,7 @@ def stg_consultanttitlehistory(src: Sources) -> DataFrame:
         lenient_date("start_date").alias("start_date"),
         "event_type",
         "salary",
-        lenient_timestamp("last_update").alias("last_update_ts"),
+        exact_timestamp("last_update").alias("last_update_ts"),
     )
     periods = events_to_periods(events, "consultant_id", "start_date", "record_id")
     return periods.select(
@@ -196,7 +197,7 @@ def stg_consultantdeliverable(src: Sources) -> DataFrame:
         F.col("deliverableid").alias("deliverable_id"),
         "work_date",
         F.col("hours").alias("hours_worked"),
-        lenient_timestamp("last_update").alias("last_update_ts"),
+        exact_timestamp("last_update").alias("last_update_ts"),
         month_number("work_date").alias("year_month_int"),
         date_key(month_end("work_date")).alias("month_end_date_key"),
     )

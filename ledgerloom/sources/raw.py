@@ -11,6 +11,7 @@ The firm has no location table of its own; the shared ``nation`` and
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -23,6 +24,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+_FOOTERS_AT_ONCE = 16
+
 MONEY = DecimalType(15, 2)
 QTY = DecimalType(8, 2)
 PCT = DecimalType(5, 2)
@@ -91,7 +94,7 @@ RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 
 class SchemaMismatch(ValueError):
-    """A raw file lacks a declared column or stores it with another type."""
+    """A raw file has other columns than declared, or stores one with another type."""
 
 
 def _declared(name: str) -> StructType:
@@ -102,6 +105,16 @@ def _declared(name: str) -> StructType:
     raise KeyError(f"unknown source table {name!r}")
 
 
+def _check_schema(name: str, actual: StructType) -> None:
+    declared = {f.name: f.dataType for f in _declared(name.split()[0]).fields}
+    stored = {f.name.lower(): f.dataType for f in actual.fields}
+    problems = [f"missing column {c}" for c in declared if c not in stored]
+    problems += [f"undeclared column {c}" for c in stored if c not in declared]
+    problems += [f"{c} is {stored[c].simpleString()}, declared {kind.simpleString()}" for c, kind in declared.items() if stored.get(c, kind) != kind]
+    if problems:
+        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+
+
 class Sources:
     """Lazy access to the raw tables of one source folder.
 
@@ -120,6 +133,10 @@ class Sources:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
         return cls(spark, None, frames)
 
+    def with_tables(self, frames: Mapping[str, DataFrame]) -> "Sources":
+        """These sources with some tables replaced."""
+        return Sources(self.spark, self.source_dir, self._frames | dict(frames))
+
     def path(self, name: str) -> str:
         if self.source_dir is None:
             raise ValueError("these sources are in-memory frames and have no path")
@@ -145,22 +162,15 @@ class Sources:
         return self.table(name)
 
     def verify(self, name: str) -> None:
-        """Fail when the stored file lacks a declared column or types it differently.
+        """Fail when any stored file has other columns than declared, or other types.
 
-        Reads only the file footer. In-memory frames are checked the same way.
+        Spark reads the footer of each file on its own, several at a time; letter case
+        and order of columns don't matter. In-memory frames are checked the same way.
         """
-        declared = _declared(name)
         if self.source_dir is None:
-            actual = self.table(name).schema
-        else:
-            actual = self.spark.read.parquet(self.path(name)).schema
-        stored = {f.name.lower(): f.dataType for f in actual.fields}
-        problems = []
-        for field in declared.fields:
-            got = stored.get(field.name.lower())
-            if got is None:
-                problems.append(f"missing column {field.name}")
-            elif got != field.dataType:
-                problems.append(f"{field.name} is {got.simpleString()}, declared {field.dataType.simpleString()}")
-        if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+            _check_schema(name, self.table(name).schema)
+            return
+        files = self.table(name).inputFiles()
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            for file, schema in zip(files, pool.map(lambda f: self.spark.read.parquet(f).schema, files)):
+                _check_schema(f"{name} ({file})", schema)

@@ -15,6 +15,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMA_FILE = "_schema.json"
@@ -61,13 +62,19 @@ def touch(spark: SparkSession, path: str) -> None:
         fs.create(p, False).close()
 
 
-def write_new(df: DataFrame, folder: str, prefix: str = "v=", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a new version folder under ``folder``; return its path."""
-    path = f"{folder.rstrip('/')}/{prefix}{new_token()}"
-    writer = df.write.mode("errorifexists")
+def write_new(df: DataFrame, folder: str, prefix: str = "v=", partition_by: list[str] | None = None, label: str = "") -> str:
+    """Write ``df`` to a new version folder under ``folder``; return its path.
+
+    A partitioned table is dealt out by its partition columns first, so that the
+    number of files follows the size of the data; large partitions are split. The
+    folder's name ends in ``label``, which tells what the version was made from.
+    """
+    path = f"{folder.rstrip('/')}/{prefix}{new_token()}{label and '.' + label}"
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.mode("errorifexists").parquet(path)
     # A partitioned write of no rows leaves no data file to infer a schema
     # from; the schema beside the data keeps such a version readable. Spark's
     # Parquet reader skips files whose names start with an underscore.

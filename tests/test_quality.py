@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from builders import sources
 from ledgerloom.operators import quality as q
 from ledgerloom.plans import audit
-from ledgerloom.sources import SchemaMismatch
+from ledgerloom.sources import SchemaMismatch, Sources
 
 import pytest
 
@@ -39,8 +39,7 @@ def test_source_audit_counts_repeats_and_enforces_schema(spark):
     got = {r.table_name: r for r in audit.source_load_audit(src).collect()}
     assert (got["projectexpense"].rows, got["projectexpense"].distinct_rows, got["projectexpense"].null_first_column) == (3, 2, 1)
     assert got["businessunit"].rows == 0
-    wrong = sources(spark)
-    wrong._frames["title"] = spark.createDataFrame([(1, "x")], "titleid int, title_name string")
+    wrong = sources(spark).with_tables({"title": spark.createDataFrame([(1, "x")], "titleid int, title_name string")})
     with pytest.raises(SchemaMismatch):
         wrong.verify("title")
 
@@ -57,3 +56,29 @@ def test_declared_tests_cover_56_assertions_and_catch_bad_rows(spark):
     tables = {"dim_title": bad}
     failed = {(r.column_name, r.test): r.failures for r in audit.run_declared_tests(tables, tests).collect() if not r.passed}
     assert failed == {("title_key", "unique"): 1, ("title_name", "not_null"): 1, ("level_rank", "not_null"): 1}
+
+
+def test_one_bad_file_among_good_ones_fails_the_audit(spark, scratch):
+    folder = f"{scratch}/title.parquet"
+    good = spark.createDataFrame([("x", "T1"), ("y", "T2")], "TITLE_NAME string, titleid string")
+    good.repartition(2).write.parquet(folder)
+    src = Sources(spark, scratch)
+    src.verify("title")
+    for bad, problem in [("T3 titleid", "missing column title_name"), ("T3 titleid,'x' title_name,1 extra", "undeclared column extra"),
+                         ("3 titleid,'x' title_name", "titleid is int, declared string")]:
+        other = f"{scratch}/{len(problem)}"
+        good.write.parquet(f"{other}/title.parquet")
+        spark.range(1).selectExpr(*bad.replace("T3", "'T3'").split(",")).coalesce(1).write.mode("append").parquet(f"{other}/title.parquet")
+        with pytest.raises(SchemaMismatch, match=problem):
+            Sources(spark, other).verify("title")
+
+
+def test_column_tests_share_one_scan(spark, scratch):
+    rows = [("a", 1, 0), ("a", None, 2), (None, 2, 2), ("b", 2, 1), ("b", 3, None)]
+    spark.createDataFrame(rows, "k string, v int, flag int").write.parquet(f"{scratch}/t")
+    tests = [("k", "not_null", None), ("k", "unique", None), ("v", "unique", None), ("flag", "accepted_values", [0, 1]), ("k", "accepted_values", ["a"]), ("v", "not_null", None)]
+    found = q.column_failures(spark.read.parquet(f"{scratch}/t"), "t", tests)
+    assert [(r.column_name, r.test, r.failures) for r in found.collect()] == [(c, t, n) for (c, t, _), n in zip(tests, [1, 2, 1, 1, 1, 1])]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    none = q.column_failures(spark.createDataFrame([], "k string, v int, flag int"), "t", tests)
+    assert [r.failures for r in none.collect()] == [0] * 6
