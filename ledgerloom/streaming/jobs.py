@@ -1,33 +1,32 @@
 """Keep monthly aggregates and staged time entries current as raw rows arrive.
 
 Each job reads a raw table as an unbounded file stream (new Parquet files in
-the table's folder are new rows), joins static dimensions where needed, and
-writes through ``foreachBatch`` to a changelog: micro-batch N goes to its own
-``batch_id=N/attempt=<token>`` folder, a batch that already committed is not
-written again, and readers take exactly one committed attempt per batch. So a
-batch replayed after a failure never adds to an earlier attempt, nothing is
-overwritten or deleted, and with the checkpoint folder a restart neither skips
-nor double-counts rows.
-
-Aggregates run in update mode without a watermark: a time entry that arrives
-a year after its work date still lands in its own month. State holds one row
-per group (project-month or consultant-month), which is bounded by the
-dimensions, not by the stream. The current table is the newest changelog row
-of each key, found with one aggregate.
+the table's folder are new rows) and writes through ``foreachBatch``:
+micro-batch N goes to its own ``batch_id=N/attempt=<token>`` folder, a batch
+that already committed is not written again, and readers take exactly one
+committed attempt per batch. So a batch replayed after a failure never adds to
+an earlier attempt, nothing is overwritten or deleted, and with the checkpoint
+folder a restart neither skips nor double-counts rows.
+
+The monthly tables are sums of partial sums. Each batch is reduced by the same
+code as the stored marts, and only its sums are written; reading adds them up.
+The stream keeps no state, and an entry that arrives a year late still lands in
+its own month. Once many batches have gathered, their sums are written together
+and readers start from there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerloom.functions import lenient_date, month_number, month_start
+from ledgerloom.functions import lenient_date, month_start
 from ledgerloom.plans import finance
 from ledgerloom.plans.staging import Staging
-from ledgerloom.operators.temporal import interval_join
 from ledgerloom.sources import RAW_SCHEMAS, Sources
 from ledgerloom.sources.store import committed, is_file, list_dirs, new_token
 
@@ -75,17 +74,10 @@ def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
         )
 
 
-def _write_batch(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        _write_attempt(df, path, batch_id)
-
-    return write
-
-
-def batch_paths(spark: SparkSession, path: str) -> list[str]:
-    """One committed attempt folder per micro-batch, in batch order."""
+def batch_paths(spark: SparkSession, path: str, after: int = -1) -> list[str]:
+    """One committed attempt folder per micro-batch later than ``after``, in batch order."""
     out = []
-    batches = [d for d in list_dirs(spark, path) if d.startswith("batch_id=")]
+    batches = [d for d in list_dirs(spark, path) if d.startswith("batch_id=") and int(d.split("=", 1)[1]) > after]
     for b in sorted(batches, key=lambda d: int(d.split("=", 1)[1])):
         folder = f"{path}/{b}"
         attempts = [d for d in list_dirs(spark, folder) if d.startswith("attempt=") and committed(spark, f"{folder}/{d}")]
@@ -105,75 +97,78 @@ def _run_to_end(stream: DataFrame, folders: StreamFolders, mode: str, sink) -> N
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, path: str, schema, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest changelog row per key (keys may be NULL and then group together)."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    paths = batch_paths(spark, path)
-    changes = spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
-    best = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("b")
-    return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"b.{v}").alias(v) for v in values])
-
-
-# ------------------------------------------------------------------- labor
+# ------------------------------------------------------------ monthly sums
 
-
-def monthly_labor_stream(entries: DataFrame, st: Staging) -> DataFrame:
-    """Streaming project-month labor: each entry priced at the rate valid on its work date."""
-    valid = entries.withColumn("work_date", lenient_date("date")).filter(F.col("work_date").isNotNull()).select(
-        F.col("consultantid").alias("consultant_id"),
-        F.col("deliverableid").alias("deliverable_id"),
-        "work_date",
-        F.col("hours").alias("hours_worked"),
-        month_number("work_date").alias("year_month_int"),
-    )
-    deliv = st.deliverable.select("deliverable_id", "project_id")
-    rates = finance.int_consultant_cost_rate(st).select(
-        "consultant_id", "valid_from", "valid_to", "hourly_cost_rate"
-    )
-    priced = interval_join(valid.join(deliv, "deliverable_id"), rates, ["consultant_id"], "work_date",
-                           "valid_from", "valid_to", how="left")
-    return priced.groupBy("project_id", "year_month_int").agg(
-        F.sum(F.col("hours_worked") * F.col("hourly_cost_rate")).cast("decimal(38,8)").alias("labor_cost"),
-        F.sum("hours_worked").cast("decimal(18,2)").alias("total_hours"),
-    )
+#: So many batches are read one by one before their sums are written together.
+COMPACT_AFTER = 50
 
 
-def stream_project_monthly_labor(spark: SparkSession, source_dir: str, folder: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    st = Staging(Sources(spark, source_dir))
+@dataclass
+class PartialSums:
+    """A table of sums kept as one set of partial sums for each micro-batch."""
+
+    spark: SparkSession
+    path: str
+    keys: list[str]
+    schema: StructType
+
+    def add(self, sums: DataFrame, batch_id: int) -> None:
+        _write_attempt(sums.select(*self.schema.names), self.path, batch_id)
+
+    def _compacted(self) -> tuple[int, list[str]]:
+        """The last batch whose sums were written together with those before it, and where."""
+        folder = f"{self.path}/compacted"
+        done = [d for d in list_dirs(self.spark, folder) if committed(self.spark, f"{folder}/{d}")]
+        last = max(done, key=lambda d: int(d.split(".")[0]), default=None)
+        return (int(last.split(".")[0]), [f"{folder}/{last}"]) if last else (-1, [])
+
+    def _summed(self, paths: list[str]) -> DataFrame:
+        """Keys may be NULL and then group together; a sum without any value is NULL."""
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return rows.groupBy(*self.keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema if f.name not in self.keys])
+
+    def read(self) -> DataFrame:
+        last, base = self._compacted()
+        return self._summed(base + batch_paths(self.spark, self.path, last))
+
+    def compact(self) -> None:
+        last, base = self._compacted()
+        more = batch_paths(self.spark, self.path, last)
+        if len(more) >= COMPACT_AFTER:
+            newest = int(more[-1].split("batch_id=")[1].split("/")[0])
+            self._summed(base + more).write.mode("errorifexists").parquet(f"{self.path}/compacted/{newest}.{new_token()}")
+
+
+def _stream_sums(spark: SparkSession, source_dir: str, folder: str, table: str, max_files_per_trigger: int | None,
+                 keys: list[str], reduce: Callable[[Staging], DataFrame]) -> DataFrame:
+    """Run ``reduce`` over each micro-batch of ``table`` that has arrived, and return the sums of all so far."""
     folders = StreamFolders(folder)
-    agg = monthly_labor_stream(stream_table(spark, source_dir, "consultantdeliverable", max_files_per_trigger), st)
-    _run_to_end(agg, folders, "update", _write_batch(folders.output("changes")))
-    return latest_rows(spark, folders.output("changes"), agg.schema, ["project_id", "year_month_int"],
-                       ["labor_cost", "total_hours"])
+    src = Sources(spark, source_dir)
 
+    def of(rows: DataFrame) -> DataFrame:
+        return reduce(Staging(src.with_tables({table: rows})))
 
-# ----------------------------------------------------------------- expense
+    sums = PartialSums(spark, folders.output("sums"), keys, of(spark.createDataFrame([], RAW_SCHEMAS[table])).schema)
+    _run_to_end(stream_table(spark, source_dir, table, max_files_per_trigger), folders, "append", lambda df, batch_id: sums.add(of(df), batch_id))
+    sums.compact()
+    return sums.read()
 
 
-def monthly_expense_stream(expenses: DataFrame) -> DataFrame:
-    valid = expenses.withColumn("d", lenient_date("date")).filter(F.col("d").isNotNull())
-    return valid.groupBy(F.col("projectid").alias("project_id"), month_number("d").alias("year_month_int")).agg(
-        F.sum("amount").cast("decimal(25,2)").alias("expense_cost"),
-        F.sum(F.when(F.col("is_billable") == 1, F.col("amount")).otherwise(F.lit(0)))
-        .cast("decimal(25,2)").alias("billable_expense_amount"),
-    )
+def stream_project_monthly_labor(spark: SparkSession, source_dir: str, folder: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hours and cost per project and month, each entry priced at the rate valid on its work date."""
+    return _stream_sums(spark, source_dir, folder, "consultantdeliverable", max_files_per_trigger,
+                        ["project_id", "year_month_int"], finance.int_project_monthly_labor)
 
 
 def stream_project_monthly_expense(spark: SparkSession, source_dir: str, folder: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    folders = StreamFolders(folder)
-    agg = monthly_expense_stream(stream_table(spark, source_dir, "projectexpense", max_files_per_trigger))
-    _run_to_end(agg, folders, "update", _write_batch(folders.output("changes")))
-    return latest_rows(spark, folders.output("changes"), agg.schema, ["project_id", "year_month_int"],
-                       ["expense_cost", "billable_expense_amount"])
-
+    return _stream_sums(spark, source_dir, folder, "projectexpense", max_files_per_trigger,
+                        ["project_id", "year_month_int"], finance.int_project_monthly_expense)
 
-# ------------------------------------------------------- consultant hours
 
-
-def consultant_hours_stream(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(
+def consultant_hours(st: Staging) -> DataFrame:
+    return st.src.non_billable_hours.groupBy(
         F.col("consultantid").alias("consultant_id"),
         month_start(lenient_date("date")).alias("month_start_date"),
     ).agg(
@@ -184,11 +179,8 @@ def consultant_hours_stream(rows: DataFrame) -> DataFrame:
 
 def stream_consultant_monthly_hours(spark: SparkSession, source_dir: str, folder: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    folders = StreamFolders(folder)
-    agg = consultant_hours_stream(stream_table(spark, source_dir, "non_billable_hours", max_files_per_trigger))
-    _run_to_end(agg, folders, "update", _write_batch(folders.output("changes")))
-    return latest_rows(spark, folders.output("changes"), agg.schema, ["consultant_id", "month_start_date"],
-                       ["billable_hours", "non_billable_hours"])
+    return _stream_sums(spark, source_dir, folder, "non_billable_hours", max_files_per_trigger,
+                        ["consultant_id", "month_start_date"], consultant_hours)
 
 
 # ------------------------------------------------------------- quarantine

@@ -64,3 +64,20 @@ def test_quarantine_stream_routes_every_row_once(spark, scratch):
     assert sorted((r.record_id, r.raw_date) for r in quarantine.collect()) == [("CD4", "n/a"), ("CD7", "2024/04/03")]
     staged = streams.staged_entries(spark, state)
     assert sorted(r.record_id for r in staged.collect()) == ["CD1", "CD2", "CD3", "CD5", "CD5", "CD6"]
+
+
+def test_sums_are_compacted_and_a_stopped_write_counts_once(spark, scratch, monkeypatch):
+    src, state = f"{scratch}/src", f"{scratch}/state"
+    _write_source(spark, src, ARRIVALS[:2])
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 2)
+    streams.stream_project_monthly_labor(spark, src, state, max_files_per_trigger=1)
+    folders = streams.list_dirs(spark, f"{state}/sums/compacted")
+    assert [f.split(".")[0] for f in folders] == ["1"]
+    # What a failed attempt at the next batch leaves behind: rows without a commit marker.
+    left = f"{state}/sums/batch_id=2/attempt=0"
+    spark.read.parquet(f"{state}/sums/batch_id=0").drop("attempt").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    _write_source(spark, src, ARRIVALS[2:])
+    found = streams.stream_project_monthly_labor(spark, src, state, max_files_per_trigger=1)
+    assert sorted(map(tuple, found.collect())) == _batch_labor(spark, ARRIVALS)
+    assert streams.list_dirs(spark, f"{state}/sums/compacted") == folders
+    assert len(streams.list_dirs(spark, f"{state}/sums/batch_id=2")) == 2
