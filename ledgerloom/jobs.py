@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import approx as apx
 from ledgerloom.plans import audit as aud
+from ledgerloom.plans import billing, controls
 from ledgerloom.plans import delivery as dlv
 from ledgerloom.plans import finance as fin
 from ledgerloom.plans import forecasting as fc
 from ledgerloom.plans import hr as hrm
-from ledgerloom.plans import marts
+from ledgerloom.plans import incremental, marts
 from ledgerloom.plans import performance as perf
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans import staging as stg
@@ -348,6 +349,34 @@ def unit_capacity_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
     return perf.unit_capacity_outlook(staging(spark, source_dir), dim_consultant(spark, source_dir))
 
 
+def employment_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hrm.employment_spells(staging(spark, source_dir))
+
+
+def client_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return billing.client_invoices(staging(spark, source_dir), dataset_folder(spark, source_dir, "billing") + "/client_invoices")
+
+
+def incremental_labor_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = finance(spark, source_dir)
+    return incremental.incremental_labor_load(f.st, f.dim_project, dataset_folder(spark, source_dir, "incremental") + "/labor_cost")
+
+
+def finance_star_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks the stored finance mart, which is built first if it isn't there."""
+    wh = warehouse(spark, source_dir)
+    if not all(wh.exists("finance", t) for t in marts.FINANCE_TABLES):
+        marts.build_finance_mart(wh, staging(spark, source_dir))
+    return controls.finance_star_cardinality({t: wh.read("finance", t) for t in marts.FINANCE_TABLES})
+
+
+def reconcile_finance_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = finance(spark, source_dir)
+    return controls.reconcile_finance_delivery(
+        f.st, f.tables(), fin.int_project_monthly_labor(f.st), fin.int_project_monthly_expense(f.st),
+        dlv.fact_project_delivery_snapshot(Sources(spark, source_dir)))
+
+
 # ------------------------------------------------------------------- approx
 
 def approx_distinct_consultants_per_project_month(spark: SparkSession, source_dir: str) -> DataFrame:

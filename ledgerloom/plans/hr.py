@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import div0, lenient_date, month_start
 from ledgerloom.operators.keys import Asc, with_sequence_key
 from ledgerloom.operators.temporal import interval_join
+from ledgerloom.plans.staging import SALARIED_EVENTS, Staging
 from ledgerloom.sources import Sources
 
 AVAILABLE_HOURS_PER_MONTH = 160
@@ -209,6 +210,25 @@ def fact_hr_monthly(
     )
 
 
+def employment_spells(st: Staging) -> DataFrame:
+    """Each consultant's periods of employment, rehires included.
+
+    A layoff ends the period that is open, and any other event starts one if none is;
+    so someone without a hire on record is employed from the first event on. Events
+    without a consultant, a date or a known type are left out.
+    """
+    events = st.title_history.where(F.col("consultant_id").isNotNull() & F.col("start_date").isNotNull() & F.col("event_type").isin(*SALARIED_EVENTS, "Layoff"))
+    in_order = Window.partitionBy("consultant_id").orderBy("start_date", "record_id")
+    leaves = F.col("event_type") == "Layoff"
+    was_out = F.coalesce(F.lag(leaves).over(in_order), F.lit(True))
+    rows = events.withColumns({"leaves": leaves, "was_out": was_out}).where("not (leaves and was_out)")
+    rows = rows.withColumn("spell", F.sum(F.col("was_out").cast("int")).over(in_order).cast("int"))
+    last = F.max(F.when(~F.col("leaves"), F.struct("start_date", "record_id", "title_id", "salary")))
+    return rows.groupBy("consultant_id", "spell").agg(
+        F.min("start_date").alias("start_date"), F.max(F.when(F.col("leaves"), F.col("start_date"))).alias("end_date"), last.alias("last")
+    ).select("consultant_id", "spell", "start_date", "end_date", F.col("last.title_id").alias("last_title_id"), F.col("last.salary").alias("last_salary"))
+
+
 def hr_tables(src: Sources, d_business_unit: DataFrame, d_date: DataFrame) -> dict[str, DataFrame]:
     t = dim_title(src)
     c = dim_consultant(src)
