@@ -14,11 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.characters import codes_of, hashed
-from ledgerloom.llm.tables import sampled_texts
 
 UNKNOWN = "und"
 BITS = 16
@@ -27,11 +26,10 @@ _RUNS = ((0,), (0, 1), (0, 1, 2))
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on up to ``documents`` texts of each language, by their first ``characters``;
-    how common each feature is comes from all training texts."""
+    """The model is fitted on up to ``documents`` different texts of each language; how common each
+    feature is comes from all training texts."""
 
     documents: int = 800
-    characters: int = 4000
     epochs: int = 3
     rate: float = 1.0
     l1: float = 0.02
@@ -88,9 +86,27 @@ def _fitted(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, how: T
     return weights(slice(None))
 
 
+def _sampled(rows: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` different texts of each language, by their hashes; the same ones each time."""
+    hashed_rows = rows.withColumn("h", F.xxhash64("text"))
+    first = Window.partitionBy("lang").orderBy("h")
+    chosen = hashed_rows.select("lang", "h").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= n)
+    return hashed_rows.join(chosen.drop("place"), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as the numbers of their features and how often they have each."""
+    for batch in batches:
+        found = list(_vectors(batch.column(2).to_pylist()))
+        features, counts = (pa.array([pair[side] for pair in found], pa.list_(pa.int32())) for side in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), features, counts], ["lang", "h", "features", "counts"])
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", how: Training = Training()) -> Model:
     """A model of the languages in ``labelled``; rows without a text or a language are left out.
 
+    Whole texts are turned into features inside tasks, so only bounded vectors of the
+    sample reach the driver. The table is read as often with one language as with many.
     No rows give a model without languages, which finds every text unknown.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
@@ -109,12 +125,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", h
     common[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
     idf = np.log((1 + common[-1]) / (1 + common[:-1])) + 1
 
-    languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
-    sample = []
-    head = F.substring("text", 1, how.characters)
-    for number, language in enumerate(languages):
-        texts = sampled_texts(rows.where(F.col("lang") == language).select(head.alias("text")), how.documents)
-        sample += [(at, _weighted(at, counts, idf), number) for at, counts in _vectors(texts)]
+    found: pa.Table = _sampled(rows, how.documents).mapInArrow(
+        _counted, "lang string, h long, features array<int>, counts array<int>").toArrow().sort_by([("lang", "ascending"), ("h", "ascending")])
+    names = found.column("lang").to_pylist()
+    languages = sorted(set(names))
+    vectors = ((at.values.to_numpy(), n.values.to_numpy()) for at, n in zip(found.column("features"), found.column("counts")))
+    sample = [(at, _weighted(at, counts, idf), languages.index(name)) for name, (at, counts) in zip(names, vectors)]
     if not languages:
         return Model([], idf, np.zeros((1 << BITS, 0)), 1.0)
     order = np.random.default_rng(5).permutation(len(sample))

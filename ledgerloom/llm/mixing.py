@@ -120,14 +120,19 @@ def _first_words(text: Column, n: Column) -> Column:
 
 
 def mixed(docs: DataFrame, how: Mixture = Mixture(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix itself: a row for each copy of a document, with its ``shard`` and its ``place`` in a random order of the shard."""
+    """The mix itself: a row for each copy of a document, with its ``shard`` and its ``place`` in a random order of the shard.
+
+    Columns of ``docs`` with one of these names are left out. Documents without words
+    aren't in the mix, and an empty table gives an empty one.
+    """
     plan = mixture(docs, how, id_col, text_col, source_col).select(
         F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("source").alias("__source"),
         "shards", (F.col("taken") - F.col("size") * (F.size("shards") - 1)).alias("__last"), F.col("size").alias("__size")).distinct()
     same = (F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__key"))
             & F.col(source_col).cast("string").eqNullSafe(F.col("__source")))
-    rows = docs.join(plan, same).select(*docs.columns, "__last", "__size", F.size("shards").alias("__copies"), F.posexplode("shards").alias("__copy", "__shard"))
+    kept = [c for c in docs.columns if c not in ("shard", "place")]
+    rows = docs.join(plan, same).select(*[docs[c] for c in kept], "__last", "__size", F.size("shards").alias("__copies"), F.posexplode("shards").alias("__copy", "__shard"))
     cut = (F.col("__copy") == F.col("__copies") - 1) & (F.col("__last") < F.col("__size"))
     text = F.when(cut, _first_words(F.col(text_col), F.col("__last"))).otherwise(F.col(text_col))
-    return rows.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
+    return rows.select(*[text.alias(c) if c == text_col else F.col(c) for c in kept],
                        F.col("__shard").alias("shard"), _random(how, id_col, "__copy", "__shard").alias("place"))

@@ -158,10 +158,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with their repeated passages cut out of the text; all rows and columns are kept."""
-    gone = repeated_passages(docs, id_col, text_col).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "removed")
+    gone = repeated_passages(docs, id_col, text_col).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("removed").alias("__removed"))
     rows = docs.join(gone, F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__key")), "left")
     text, start = F.col(text_col), F.struct(F.lit("").alias("left"), F.lit(0).alias("at"))
-    cut = F.aggregate("removed", start, lambda done, gap: F.struct(
+    cut = F.aggregate("__removed", start, lambda done, gap: F.struct(
         F.concat(done["left"], F.substring(text, done["at"] + 1, gap["start"] - done["at"])).alias("left"), (gap["start"] + gap["length"]).alias("at")),
         lambda done: F.concat(done["left"], F.substring(text, done["at"] + 1, F.length(text))))
-    return rows.withColumn(text_col, F.when(F.col("removed").isNull(), text).otherwise(cut)).select(*docs.columns)
+    return rows.withColumn(text_col, F.when(F.col("__removed").isNull(), text).otherwise(cut)).select(*docs.columns)

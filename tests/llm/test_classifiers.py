@@ -28,6 +28,16 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(frame, nothing).collect()} == {"und"}
 
 
+def test_what_follows_a_long_opening_is_learned_too(spark):
+    rng = random.Random(4)
+    opening = "0 1 2 3 4 5 6 7 8 9 " * 400  # longer than most texts, and the same in all languages
+    rows = [(i, opening + sentence(rng, SOUNDS[lang], 60), lang) for i in range(120) for lang in SOUNDS]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(i, sentence(rng, SOUNDS[lang], 30), lang) for i, lang in enumerate([*SOUNDS] * 10)]
+    found = {r.doc_id: r.lang_pred for r in language.identify(spark.createDataFrame(new, "doc_id long, text string, lang string"), model).collect()}
+    assert sum(found[i] == lang for i, _, lang in new) >= 28
+
+
 def test_insults_are_found_with_inserted_characters(spark):
     # The insults and the texts around them are made up for the test.
     rng = random.Random(2)

@@ -46,7 +46,7 @@ def test_passages_are_cut_out_but_for_the_first(spark):
     found = {r.doc_id: [tuple(x) for x in r.removed] for r in repeated_passages(docs).collect()}
     n = len(passage)
     assert found == {2: [(0, n, 1)], 3: [(15, n, 1), (16 + n, n, 1)]}
-    texts = {r.doc_id: r.text for r in without_repeated_passages(docs).collect()}
+    texts = {r.doc_id: r.text for r in without_repeated_passages(docs.withColumn("removed", docs.source)).collect()}
     assert texts == {1: rows[0][1], 2: "\nOther  line.", 3: "x\nQuite short.  ", 4: None, 5: ""}
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
@@ -113,7 +113,8 @@ def test_mixture_meets_its_targets(spark):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(size.values()))
     for source, target in targets.items():
         assert abs(taken[source] - target) <= 3 and target <= 2 * size[source]
-    mix = mixed(docs.drop("shard"), Mixture())
+    mix = mixed(docs.withColumn("place", docs.shard), Mixture())
+    assert mix.columns == ["doc_id", "text", "source", "shard", "place"]
     words = Counter()
     for r in mix.collect():
         words[r.source] += len(re.findall(f"[^{BLANK}]+", r.text or ""))
