@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import month_number
 from ledgerloom.plans import finance as fin
+from ledgerloom.plans.performance import monthly_amounts, monthly_progress
 from ledgerloom.plans.staging import Staging
+from ledgerloom.session import checkpointed
 
 
 def _num(c: Column) -> Column:
@@ -107,63 +109,61 @@ def late_deliverable_risk(st: Staging, max_iter: int = 100, reg: float = 0.01) -
 # ------------------------------------------------------ cost at completion
 
 
-def project_cost_features(st: Staging) -> DataFrame:
-    """Per project: cost to date (labor at each entry's rate plus expenses) and planning features."""
-    labor = fin.int_project_monthly_labor(st).groupBy("project_id").agg(
-        F.sum("labor_cost").alias("labor_to_date"), F.sum("total_hours").alias("hours_to_date"))
-    expense = st.expenses.groupBy("project_id").agg(F.sum("expense_amount").alias("expense_to_date"))
-    deliverables = st.deliverable.groupBy("project_id").agg(
-        F.count(F.lit(1)).alias("deliverables"), F.sum("planned_hours").alias("deliverable_hours"))
-    p = st.project.select(
-        "project_id", "project_status", "project_type", "estimated_budget", "planned_hours",
-        F.datediff("planned_end_date", "planned_start_date").alias("planned_days"),
-    )
-    rows = p.join(labor, "project_id", "left").join(expense, "project_id", "left").join(deliverables, "project_id", "left")
-    cost = _num(F.col("labor_to_date")) + _num(F.col("expense_to_date"))
-    return rows.select(
-        "project_id", "project_status", "estimated_budget",
-        cost.alias("cost_to_date"),
-        _num(F.col("estimated_budget")).alias("f_budget"),
-        _missing(F.col("estimated_budget")).alias("f_budget_missing"),
-        _num(F.col("planned_hours")).alias("f_planned_hours"),
-        _num(F.col("deliverable_hours")).alias("f_deliverable_hours"),
-        _num(F.col("deliverables")).alias("f_deliverables"),
-        _num(F.col("planned_days")).alias("f_planned_days"),
-        _num(F.col("project_type") == fin.TIME_AND_MATERIAL).alias("f_tm"),
-    )
+#: How far completed projects had come, as shares of their duration, when the model looks at them.
+VIEWS = (0.25, 0.5, 0.75)
+_LATEST = 999912
+
+
+def project_cost_views(st: Staging, completed: str = "Completed") -> DataFrame:
+    """Projects as they stood at some time: cost and share of planned work done so far, and the cost in the end.
+
+    Completed projects are seen at each of ``VIEWS``, others as they are now (1.0). So
+    the features of a completed project don't contain its answer. Those without dates
+    are seen at their end only.
+    """
+    start, end = F.coalesce("actual_start_date", "planned_start_date"), F.coalesce("actual_end_date", "planned_end_date")
+    dated = F.coalesce((F.col("project_status") == completed) & (end >= start), F.lit(False))
+    seen = st.project.select("project_id", "project_status", "estimated_budget", start.alias("start"), F.datediff(end, start).alias("days"),
+                             F.explode(F.when(dated, F.array(*map(F.lit, VIEWS))).otherwise(F.array(F.lit(1.0)))).alias("view"))
+    day = F.date_add("start", F.floor(F.col("view") * F.col("days")).cast("int"))
+    seen = seen.withColumn("until", F.when(F.col("view") < 1, month_number(day)).otherwise(F.lit(_LATEST)))
+    cost = monthly_amounts(st).select("project_id", "year_month_int", (_num(F.col("labor_cost")) + _num(F.col("expense_cost"))).alias("cost"))
+    work = monthly_progress(st).select("project_id", "year_month_int", _num(F.col("done")).alias("done"))
+    months = cost.unionByName(work, allowMissingColumns=True)
+    so_far = F.col("year_month_int") <= F.col("until")
+    sums = seen.join(months, "project_id", "left").groupBy("project_id", "project_status", "estimated_budget", "view").agg(
+        _num(F.sum("cost")).alias("final_cost"), _num(F.sum(F.when(so_far, F.col("cost")))).alias("cost"), _num(F.sum(F.when(so_far, F.col("done")))).alias("done"))
+    planned = st.deliverable.where("planned_hours > 0").groupBy("project_id").agg(F.sum("planned_hours").cast("double").alias("planned"))
+    return sums.join(planned, "project_id", "left").select(
+        "project_id", "project_status", "estimated_budget", "view", "final_cost",
+        _log1p(F.col("cost")).alias("f_cost"), (F.col("cost") <= 0).cast("double").alias("f_no_cost"),
+        _log1p(F.col("planned")).alias("f_planned"), _num(F.col("done") / F.col("planned") / 100).alias("f_done"), F.col("view").alias("f_view"))
 
 
 def project_cost_at_completion_model(st: Staging, completed: str = "Completed", in_progress: str = "In Progress",
                                     exclude_from_training: Column | None = None) -> DataFrame:
-    """Predicted final cost for projects in progress, learned from completed projects.
-
-    The regression maps planning features (budget, planned hours, deliverable
-    count and hours, planned duration, type) to the final cost of completed
-    projects. The forecast never goes below the cost already incurred.
-    Completed projects are scored too, so the fit can be inspected;
-    ``exclude_from_training`` (a condition on the feature rows) holds some of
-    them out to measure accuracy on projects the model has not seen.
+    """Predicted final cost of projects, learned from how completed ones went on from a quarter, half and three quarters of their time.
+
+    Projects in progress are predicted from what is known now, and never below the cost
+    already incurred. Completed ones are predicted from their half-way point alone, so
+    that predictions can be held against ``cost_to_date``. ``exclude_from_training`` (a
+    condition on the project) keeps some of them out of the fit.
     """
-    feats = project_cost_features(st)
-    cols = [c for c in feats.columns if c.startswith("f_")]
-    train = feats.filter(F.col("project_status") == completed).withColumn("label", F.col("cost_to_date"))
-    if exclude_from_training is not None:
-        train = train.filter(~exclude_from_training)
+    views = checkpointed(project_cost_views(st, completed))
+    done = F.col("project_status") == completed
+    learned = done & (F.col("view") < 1) & (F.lit(True) if exclude_from_training is None else ~exclude_from_training)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0),
+        VectorAssembler(inputCols=[c for c in views.columns if c.startswith("f_")], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(feats.filter(F.col("project_status").isin(completed, in_progress)))
+    model = pipeline.fit(views.where(learned).withColumn("label", _log1p(F.col("final_cost"))))
     # Status is exact text; other spellings are neither trained on nor scored.
-    predicted = F.greatest(F.col("prediction"), F.col("cost_to_date"))
+    scored = model.transform(views.where((done & F.col("view").isin(0.5, 1.0)) | (F.col("project_status") == in_progress)))
+    raw = F.expm1("prediction")
+    predicted = F.when(done, raw).otherwise(F.greatest(raw, F.col("final_cost")))
     return scored.select(
-        "project_id", "project_status", "estimated_budget",
-        F.col("cost_to_date").alias("cost_to_date"),
-        predicted.alias("predicted_cost_at_completion"),
-        (predicted - _num(F.col("estimated_budget"))).alias("predicted_overrun"),
-        (F.col("project_status") == completed).alias("in_training"),
-    )
+        "project_id", "project_status", "estimated_budget", F.col("final_cost").alias("cost_to_date"), predicted.alias("predicted_cost_at_completion"),
+        (predicted - _num(F.col("estimated_budget"))).alias("predicted_overrun"), learned.alias("in_training"))
 
 
 # --------------------------------------------- progress-based fixed revenue

@@ -24,7 +24,7 @@ _PROJECT_MONTH = ["project_id", "year_month_int"]
 # ------------------------------------------------------------- earned value
 
 
-def _monthly_changes(st: Staging) -> DataFrame:
+def monthly_progress(st: Staging) -> DataFrame:
     """How much planned work, in hours, each project got done and had due in each month.
 
     A month's last report of a deliverable counts until the next month that has one, so
@@ -55,7 +55,7 @@ def project_earned_value(st: Staging, snapshot_rows: DataFrame) -> DataFrame:
     """
     budgets = st.project.where("estimated_budget is not null").select("project_id", "estimated_budget")
     months = snapshot_rows.select(*_PROJECT_MONTH, "month_key", "cumulative_cost").join(budgets, "project_id")
-    changes = _monthly_changes(st).select(*_PROJECT_MONTH, "done", "due")
+    changes = monthly_progress(st).select(*_PROJECT_MONTH, "done", "due")
     so_far = Window.partitionBy("project_id").orderBy("year_month_int")
     rows = months.unionByName(changes, allowMissingColumns=True).withColumns(
         {"done": F.coalesce(F.sum("done").over(so_far), F.lit(0)), "due": F.coalesce(F.sum("due").over(so_far), F.lit(0))}).where("month_key is not null")

@@ -74,15 +74,18 @@ def test_late_risk_ranks_holdout_better_than_chance(spark, data_dir):
 def test_cost_at_completion_beats_the_mean_on_held_out_projects(spark, data_dir):
     st = Staging(Sources(spark, f"{data_dir}/sf0.1"))
     held = F.col("project_id").endswith("0") | F.col("project_id").endswith("5")
-    out = forecasting.project_cost_at_completion_model(st, exclude_from_training=held)
-    rows = out.filter(F.col("in_training") & held).collect()
-    train = out.filter(F.col("in_training") & ~held).select(F.avg("cost_to_date")).first()[0]
-    actual = [float(r.cost_to_date) for r in rows]
-    model_err = sum((float(r.predicted_cost_at_completion) - a) ** 2 for r, a in zip(rows, actual))
-    mean_err = sum((train - a) ** 2 for a in actual)
-    assert len(rows) > 50 and model_err < mean_err
-    in_progress = out.filter(~F.col("in_training")).collect()
-    assert all(r.predicted_cost_at_completion >= r.cost_to_date for r in in_progress)
+    out = forecasting.project_cost_at_completion_model(st, exclude_from_training=held).withColumn("held", held).collect()
+    done = [r for r in out if r.project_status == "Completed"]
+    rows, train = [r for r in done if r.held], [r.cost_to_date for r in done if r.in_training]
+    assert len(rows) > 50 and not any(r.in_training for r in rows) and len(train) > 500
+    mean = sum(train) / len(train)
+    model_err = sum((r.predicted_cost_at_completion - r.cost_to_date) ** 2 for r in rows)
+    assert model_err < 0.75 * sum((mean - r.cost_to_date) ** 2 for r in rows)
+    assert sum(abs(r.predicted_cost_at_completion - r.cost_to_date) for r in rows) < 0.7 * sum(abs(mean - r.cost_to_date) for r in rows)
+    # Predictions of completed projects aren't raised to the known answer.
+    assert sum(r.predicted_cost_at_completion < r.cost_to_date for r in rows) > len(rows) / 4
+    in_progress = [r for r in out if r.project_status == "In Progress"]
+    assert in_progress and all(r.predicted_cost_at_completion >= r.cost_to_date and not r.in_training for r in in_progress)
 
 
 def test_progress_revenue_adds_up_to_price_times_progress(spark):
