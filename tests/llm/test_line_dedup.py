@@ -1,10 +1,11 @@
+import random
 import re
 
 import pytest
-from llm.corpus import SCHEMA, documents
+from llm.corpus import SCHEMA, documents, prose
 from llm.corpus_rules import groups_of, jaccard_percent, lowered
 
-from ledgerloom.llm import groups
+from ledgerloom.llm import groups, line_dedup
 from ledgerloom.llm.line_dedup import removals, without_repeated_lines
 
 
@@ -57,3 +58,20 @@ def test_repeated_short_lines_go_and_copies_with_them(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert removals(empty).collect() == [] and without_repeated_lines(empty).collect() == []
+
+
+def test_lines_unlike_all_others_are_not_stored(spark, monkeypatch):
+    rng = random.Random(3)  # made-up words
+    texts = ["\n".join(prose(rng, 20) for _ in range(20)) for _ in range(20)]
+    texts.append(texts[0].split("\n")[3] + "\n" + texts[1].split("\n")[5] + " more")
+    docs = spark.createDataFrame([(i, t, None, "s", 0, "x", 1, "y") for i, t in enumerate(texts)], SCHEMA)
+    stored, store = [], line_dedup.checkpointed
+
+    def counted(rows):
+        kept = store(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(line_dedup, "checkpointed", counted)
+    assert [(r.doc_id, [tuple(x) for x in r.removed]) for r in removals(docs).collect()] == [(20, [(0, 0), (1, 1)])]
+    assert max(stored) < 20  # of 402 lines
