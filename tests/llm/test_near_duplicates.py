@@ -6,7 +6,7 @@ from llm.corpus import SCHEMA, documents
 
 from ledgerloom.llm import groups
 from ledgerloom.llm.groups import components
-from ledgerloom.llm.near_duplicates import near_duplicates
+from ledgerloom.llm.near_duplicates import confirmed, near_duplicates
 
 
 def shingles(text):
@@ -46,3 +46,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(200, 260)]}}
+
+
+def test_rows_are_not_stored_again_after_the_last_comparison(spark, monkeypatch):
+    sets = spark.createDataFrame([(0, [1, 2, 3, 4, 5]), (1, [1, 10, 11, 12, 13]), (2, [1, 10, 11, 12, 14])], "id long, items array<long>")
+    shared = groups.shared_buckets(spark.createDataFrame([(1, i) for i in range(3)], "bucket long, id long"))
+    stored, store = [], groups._unsettled
+    monkeypatch.setattr(groups, "_unsettled", lambda rows, found: stored.append(1) or store(rows, found))
+    found = groups.linked_groups(shared, lambda pairs: confirmed(pairs, sets, 60), sets, 60)
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1)}
+    assert len(stored) == 1
