@@ -6,8 +6,10 @@ together. Besides, each run of ``RUN`` words that an earlier place has goes, whe
 begins and ends, so that all of a long passage is found inside other text.
 
 Hashing the run at every word would give as many rows as the corpus has words. Each run
-is therefore known by its smallest hash of ``MIN_WORDS`` words, which many neighbouring
-runs share. Equal runs have equal marks, so only runs whose mark occurs twice are hashed.
+is therefore known by its smallest hash of ``MARK`` words, which many neighbouring runs
+share. Equal runs have equal marks, so a mark that occurs once needs no row. Where all
+places of a mark have the same runs, as inside copies, they are compared as one stretch.
+Only where they differ, as at the ends of copies, is each run compared by itself.
 """
 
 from __future__ import annotations
@@ -19,22 +21,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import bit_table, may_hold
-from ledgerloom.llm.words import Words, blank_separated, words_of
-from ledgerloom.session import checkpointed
+from ledgerloom.llm.words import Words, blank_separated, mixed, words_of
 
 #: Shorter units repeat by chance.
 MIN_WORDS = 8
 #: So many words in a row are a passage wherever they stand.
 RUN = 50
-_INSIDE = RUN - MIN_WORDS + 1
+#: Longer marks are shared by fewer different runs, but change more often.
+MARK = 16
+_INSIDE = RUN - MARK + 1
 
 _UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_UNITS = "doc_id long, text_key long, start int, length int, digest binary"
+_UNITS = "doc_id long, text_key long, start int, length int, more int, high long, low long"
 
 
 def _sentences(text: str) -> Iterator[tuple[int, int, bytes]]:
@@ -57,7 +60,7 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, at = words.runs(RUN)
     if not len(at):
         return hashes, hashes, at
-    short, first = words.runs(MIN_WORDS)
+    short, first = words.runs(MARK)
     least = np.zeros(len(words.hashes), np.uint64)
     least[first] = short
     size = 1
@@ -68,29 +71,45 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, least[at], at
 
 
+def _stretches(hashes: np.ndarray, marks: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last run of each stretch of runs that share a mark, its digest, and how many runs with the mark precede it.
+
+    One place can mark no more than ``_INSIDE`` runs, so a stretch has no more.
+    """
+    new = np.ones(len(at), bool)
+    new[1:] = (marks[1:] != marks[:-1]) | (at[1:] != at[:-1] + 1)
+    order = np.arange(len(at))
+    since = order - np.maximum.accumulate(np.where(new, order, 0))
+    head = np.flatnonzero(since % _INSIDE == 0)
+    last = np.append(head[1:], len(at))[: len(head)] - 1
+    # The first and last run have all words of a stretch.
+    digest = np.stack([mixed(hashes[head] + (last - head).astype(np.uint64)), hashes[last]], 1)
+    return head, last, digest, since[head]
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mark of each stretch of runs that share it; one place can mark no more than ``_INSIDE`` runs."""
+    """The mark of each stretch, and a hash of its runs; stretches of the same repeated words count as different."""
     for batch in batches:
         for _, words in words_of(batch.column(0), blank_separated()):
-            _, marks, at = _runs(words)
-            new = np.ones(len(at), bool)
-            new[1:] = (marks[1:] != marks[:-1]) | (at[1:] != at[:-1] + 1)
-            order = np.arange(len(at))
-            since = order - np.maximum.accumulate(np.where(new, order, 0))
-            yield pa.RecordBatch.from_arrays([pa.array(marks[since % _INSIDE == 0].view(np.int64))], ["mark"])
+            hashes, marks, at = _runs(words)
+            head, _, digest, before = _stretches(hashes, marks, at)
+            runs = mixed(digest[:, 0] + before.astype(np.uint64)) ^ digest[:, 1]
+            yield pa.RecordBatch.from_arrays([pa.array(marks[head].view(np.int64)), pa.array(runs.view(np.int64))], ["mark", "runs"])
 
 
-def _run_units(column: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
-    """Row, start, length and digest of the runs whose marks may be wanted."""
+def _run_units(column: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, start, length of the first run, further length and digest of the stretches and single runs whose marks may be wanted."""
     for row, words in words_of(column, blank_separated()):
         hashes, marks, at = _runs(words)
-        found = may_hold(wanted, marks)
-        hashes, marks, at = hashes[found], marks[found], at[found]
+        head, last, digest, _ = _stretches(hashes, marks, at)
+        found, apart = may_hold(wanted, marks), may_hold(wanted, ~marks)
+        whole, single = (found & ~apart)[head], np.flatnonzero(found & apart)
+        first, last = np.concatenate([head[whole], single]), np.concatenate([last[whole], single])
+        digest = np.concatenate([digest[whole], np.stack([hashes, marks], 1)[single]])
         characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-        text = np.searchsorted(words.first, at, "right") - 1
-        start, end = characters[words.starts[at]], characters[words.ends[at + RUN - 1]]
-        digests = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(np.stack([hashes, marks], 1).tobytes())])
-        yield row + text, start - characters[words.bounds[text]], end - start, digests.cast(pa.binary())
+        text = np.searchsorted(words.first, at[first], "right") - 1
+        start, end, far = characters[words.starts[at[first]]], characters[words.ends[at[first] + RUN - 1]], characters[words.ends[at[last] + RUN - 1]]
+        yield row + text, start - characters[words.bounds[text]], end - start, far - end, digest
 
 
 def _units(wanted: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -99,11 +118,13 @@ def _units(wanted: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatc
             found = [(row, start, end - start, digest) for row, text in enumerate(batch.column(2).to_pylist())
                      for start, end, digest in _sentences(text or "")]
             rows, starts, lengths, digests = zip(*found) if found else ((), (), (), ())
-            for at, start, length, digest in ((rows, starts, lengths, pa.array(digests, pa.binary())), *_run_units(batch.column(2), wanted())):
-                at = pa.array(at, pa.int64())
+            sentences = rows, starts, lengths, np.zeros(len(rows)), np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+            for at, start, length, more, digest in (sentences, *_run_units(batch.column(2), wanted())):
+                at, digest = pa.array(at, pa.int64()), digest.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start, pa.int32()), pa.array(length, pa.int32()), digest],
-                    ["doc_id", "text_key", "start", "length", "digest"])
+                    [batch.column(0).take(at), batch.column(1).take(at), *[pa.array(np.asarray(n, np.int32)) for n in (start, length, more)],
+                     pa.array(digest[:, 0]), pa.array(digest[:, 1])],
+                    ["doc_id", "text_key", "start", "length", "more", "high", "low"])
 
     return units
 
@@ -144,14 +165,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     gives an empty result.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
-    marks = source.select("text").mapInArrow(_marks, "mark long").groupBy("mark").count().where("count > 1")
-    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(marks.select("mark")))
-    units = checkpointed(source.mapInArrow(_units(lambda: wanted.value), _UNITS))
-    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "text_key", "length")).alias("first"), F.count("*").alias("times"))
+    marks = source.select("text").mapInArrow(_marks, "mark long, runs long").groupBy("mark").agg(
+        F.count("*").alias("times"), (F.min("runs") != F.max("runs")).alias("differ")).where("times > 1")
+    # A mark whose places have different runs is in the table twice, the second time with all bits turned.
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(marks.select(F.explode(F.expr("if(differ, array(mark, ~mark), array(mark))")))))
+    equal = Window.partitionBy("high", "low").orderBy("doc_id", "start", "text_key", "length")
+    units = source.mapInArrow(_units(lambda: wanted.value), _UNITS).withColumn("first", F.first(F.struct("doc_id", "text_key", "start", "length")).over(equal))
     # A run that overlaps its own first place is part of that.
     own = F.struct("doc_id", "text_key").eqNullSafe(F.struct("first.doc_id", "first.text_key"))
-    later = units.join(first.where("times > 1"), "digest").where(~own | (F.col("start") >= F.col("first.start") + F.col("first.length")))
-    span = F.struct("start", "length", F.col("first.doc_id").alias("first_doc_id"))
+    later = units.where(~own | (F.col("start") >= F.col("first.start") + F.col("first.length")))
+    span = F.struct("start", (F.col("length") + F.col("more")).alias("length"), F.col("first.doc_id").alias("first_doc_id"))
     spans = later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(span)).alias("removed"))
     return spans.mapInArrow(_joined, "doc_id long, text_key long, removed array<struct<start: int, length: int, first_doc_id: long>>")
 

@@ -107,10 +107,19 @@ class Words:
         text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
         last = max(0, len(text) - size + 1)
         at = np.flatnonzero(text[:last] == text[size - 1 :]) if last else np.empty(0, np.int64)
-        value = np.zeros(len(at), np.uint64)
-        for k in range(size):
-            value = value * _STEP + self.hashes[at + k]
-        return mixed(value + np.uint64(size)), at
+        if not len(at):
+            return np.empty(0, np.uint64), at
+        # block[i] stands for width words from i on, value[i] for the last done words of a run
+        block, width, value, done = self.hashes, 1, np.zeros(len(self.hashes) + 1, np.uint64), 0
+        while True:
+            if size & width:
+                n = min(len(block), len(value) - width)
+                value = block[:n] * np.uint64(pow(int(_STEP), done, 1 << 64)) + value[width : width + n]
+                done += width
+            if done == size:
+                return mixed(value[at] + np.uint64(size)), at
+            block = block[:-width] * np.uint64(pow(int(_STEP), width, 1 << 64)) + block[width:]
+            width *= 2
 
     def shingles(self, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the runs of ``size`` words in order, and where each text's begin.

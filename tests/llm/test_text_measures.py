@@ -1,18 +1,24 @@
 """Fingerprints, passage removal, token counts, archive and mixture against plain versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from llm.corpus import SCHEMA, documents
+from llm.corpus import SCHEMA, documents, prose
 from llm.corpus_rules import lowered
 
+from ledgerloom.llm import repeated_passages as repeated
 from ledgerloom.llm.fingerprints import edited_fingerprints
 from ledgerloom.llm.mixing import Mixture, mixed, mixture
 from ledgerloom.llm.repeated_passages import repeated_passages, without_repeated_passages
+from ledgerloom.llm.tables import CELLS, cell_of
 from ledgerloom.llm.token_counts import PieceCounter, token_counts
 from ledgerloom.llm.warc import read_archive, record_table, write_archive
+from ledgerloom.llm.words import blank_separated, words_of
 
 BLANK = "\x20\x09-\x0d"
 
@@ -63,6 +69,15 @@ def test_long_passages_go_wherever_they_stand(spark):
     assert found[2] == [(13, len(passage), 1)]
 
 
+def test_copies_are_compared_by_stretches_of_words():
+    text = prose(random.Random(3), 2000)
+    copies = pa.array([text, text.upper(), text])
+    marks = np.concatenate([repeated._runs(words)[1] for _, words in words_of(copies, blank_separated())])
+    table = np.zeros(CELLS, np.uint64)
+    np.bitwise_or.at(table, cell_of(marks), np.uint64(1) << (marks & np.uint64(63)))
+    assert 0 < sum(len(found[0]) for found in repeated._run_units(copies, table)) < 3 * 2000 / 5
+
+
 def test_token_counts_are_those_of_greedy_matching(spark, scratch):
     import base64
 
