@@ -34,12 +34,18 @@ def _valid_entries(st: Staging) -> DataFrame:
     )
 
 
+def _distinct(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each different row once; the rows are dealt out first, so that no task holds more than its share."""
+    return (rows.repartition(tasks, *rows.columns) if tasks > 1 else rows).distinct()
+
+
 def distinct_consultants_per_project_month(st: Staging) -> DataFrame:
     """Distinct consultants logging valid time per project and month."""
     # Repeats go before the join, so that a busy deliverable costs a row for each consultant and month.
-    e = _valid_entries(st).select("deliverableid", month_number("work_date").alias("year_month_int"), "consultantid").distinct()
-    deliv = st.deliverable.select(F.col("deliverable_id").alias("deliverableid"), "project_id")
-    pairs = e.join(deliv, "deliverableid").select("project_id", "year_month_int", "consultantid").distinct()
+    tasks = st.src.tasks_for("consultantdeliverable")
+    e = _valid_entries(st).select("deliverableid", month_number("work_date").alias("year_month_int"), "consultantid")
+    deliv = st.deliverable.select(F.col("deliverable_id").alias("deliverableid"), "project_id").hint("shuffle_hash")
+    pairs = _distinct(_distinct(e, tasks).join(deliv, "deliverableid").select("project_id", "year_month_int", "consultantid"), tasks)
     return pairs.groupBy("project_id", "year_month_int").agg(F.count("consultantid").alias("consultants"))
 
 

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -25,6 +26,8 @@ from pyspark.sql.types import (
 )
 
 _FOOTERS_AT_ONCE = 16
+#: So many rows fit into a task's memory with room to spare, even when they are all different.
+ROWS_A_TASK = 500_000
 
 MONEY = DecimalType(15, 2)
 QTY = DecimalType(8, 2)
@@ -152,6 +155,19 @@ class Sources:
                 self._frames[name] = self.spark.read.schema(_declared(name)).parquet(self.path(name))
         return self._frames[name]
 
+    def tasks_for(self, name: str) -> int:
+        """How many tasks share the rows of a table when each gets about ``ROWS_A_TASK``; stored files are counted by their footers."""
+        return -(-self.table(name).count() // ROWS_A_TASK) or 1
+
+    def dealt(self, name: str, columns: list[str]) -> DataFrame:
+        """The table with rows that are equal in ``columns`` in one task, for grouping by them.
+
+        Grouping rows as they are stored holds all groups of a file's part, and then of
+        a coalesced partition, in the memory of one task. A small table stays as it is.
+        """
+        tasks = self.tasks_for(name)
+        return self.table(name).repartition(tasks, *[F.col(f"`{c}`") for c in columns]) if tasks > 1 else self.table(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -9,7 +9,7 @@ from builders import staging
 from ledgerloom import jobs
 from ledgerloom.plans import approx, forecasting
 from ledgerloom.plans.staging import Staging
-from ledgerloom.sources import Sources
+from ledgerloom.sources import Sources, raw
 
 
 def _auc(scores, labels):
@@ -203,3 +203,15 @@ def test_bench_by_unit_month_counts_each_consultant_once(spark):
     assert (got[1].employed_consultants, got[1].bench_consultants) == (3, 2)
     assert math.isclose(got[1].bench_rate, 2 / 3)
     assert (got[2].employed_consultants, got[2].bench_consultants, got[2].bench_rate) == (1, 0, 0.0)
+
+
+def test_distinct_consultants_are_counted_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(raw, "ROWS_A_TASK", 3)
+    entries = [{"consultantid": c, "deliverableid": d, "date": day} for c, d, day in [
+        ("A", "D1", "2025-01-01"), ("A", "D1", "2025-01-09"), ("A", "D2", "2025-01-09"), ("B", "D2", "2025-01-30"), (None, "D2", "2025-02-01"),
+        ("B", "D3", "2025-01-01"), ("B", "D9", "2025-01-01"), ("C", "D1", "no date")]]
+    st = staging(spark, consultantdeliverable=entries, deliverable=[{"deliverableid": d, "projectid": p} for d, p in [("D1", "P1"), ("D2", "P1"), ("D3", "P2")]])
+    counts = approx.distinct_consultants_per_project_month(st)
+    assert sorted(map(tuple, counts.collect())) == [("P1", 202501, 2), ("P1", 202502, 0), ("P2", 202501, 1)]
+    # Both times that repeats are dropped, each task has its share of the rows.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
