@@ -25,12 +25,12 @@ def source_load_audit(src: Sources) -> DataFrame:
     Each file's stored schema is checked against the declared one first (a
     footer read); a missing or mistyped column fails the job. The three counts
     come from one aggregate per table: rows are grouped on every column (NULL
-    equal to NULL), which collapses exact repeats on the map side.
+    equal to NULL), a bounded number of them in each task.
     """
     frames = []
     for name in RAW_TABLES:
         src.verify(name)
-        df = src.table(name)
+        df = src.dealt(name, src.table(name).columns)
         cols = [F.col(f"`{c}`") for c in df.columns]
         first = df.columns[0]
         grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))

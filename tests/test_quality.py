@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from builders import sources
 from ledgerloom.operators import quality as q
 from ledgerloom.plans import audit
-from ledgerloom.sources import SchemaMismatch, Sources
+from ledgerloom.sources import SchemaMismatch, Sources, raw
 
 import pytest
 
@@ -82,3 +82,16 @@ def test_column_tests_share_one_scan(spark, scratch):
     assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
     none = q.column_failures(spark.createDataFrame([], "k string, v int, flag int"), "t", tests)
     assert [r.failures for r in none.collect()] == [0] * 6
+
+
+def _grouped_in_shares(rows):
+    return "RepartitionByExpression" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_source_audit_groups_bounded_shares_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(raw, "ROWS_A_TASK", 2)
+    rows = [{"recordid": r, "amount": a} for r, a in [("PE1", 5), ("PE1", 5), ("PE1", None), ("PE1", None), (None, None), (None, None), ("PE2", 5)]]
+    audited = audit.source_load_audit(sources(spark, projectexpense=rows))
+    got = {r.table_name: r for r in audited.collect()}
+    assert (got["projectexpense"].rows, got["projectexpense"].distinct_rows, got["projectexpense"].null_first_column) == (7, 4, 2)
+    assert _grouped_in_shares(audited)
