@@ -54,7 +54,7 @@ def check_not_null(src: Sources, checks: dict[str, list[str]] | None = None) ->
 def check_unique(src: Sources, checks: dict[str, list[str]] | None = None) -> DataFrame:
     """Values held by more than one row (default: the first column of each raw table)."""
     checks = checks or {t: [RAW_SCHEMAS[t].fields[0].name] for t in RAW_TABLES}
-    return _union([q.duplicate_values(src.table(t), t, cols) for t, cols in checks.items()])
+    return _union([q.duplicate_values(src.dealt(t, cols), t, cols) for t, cols in checks.items()])
 
 
 # Foreign keys between raw tables: (child table, column, parent table, column).

@@ -95,3 +95,11 @@ def test_source_audit_groups_bounded_shares_of_rows(spark, monkeypatch):
     got = {r.table_name: r for r in audited.collect()}
     assert (got["projectexpense"].rows, got["projectexpense"].distinct_rows, got["projectexpense"].null_first_column) == (7, 4, 2)
     assert _grouped_in_shares(audited)
+
+
+def test_unique_check_groups_bounded_shares_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(raw, "ROWS_A_TASK", 2)
+    src = sources(spark, payroll=[{"recordid": r} for r in ("R1", "R2", "R1", "r1", None, None, "R3", "R1", "R3")])
+    found = audit.check_unique(src, {"payroll": ["recordid"]})
+    assert sorted(map(tuple, found.collect())) == [("payroll", "R1", 3), ("payroll", "R3", 2)]
+    assert _grouped_in_shares(found)
