@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -60,11 +60,16 @@ def check_load(load: DataFrame, key: str) -> None:
         raise RejectedLoad(f"load has NULL or repeated {key}")
 
 
+def version_id(key: str, opened: Column | str) -> Column:
+    """Id of the version of ``key`` that was opened at a time without fractions of a second; NULL without one."""
+    return F.md5(F.concat(F.col(key).cast("string"), F.lit("|"), (F.col(opened) if isinstance(opened, str) else opened).cast("string")))
+
+
 def _opened(rows: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
     ts = F.lit(ts_text(run_ts)).cast("timestamp_ntz")
     return rows.withColumns(
         {
-            SCD_ID: F.md5(F.concat(F.col(key).cast("string"), F.lit("|"), F.lit(ts_text(run_ts)))),
+            SCD_ID: version_id(key, F.lit(ts_text(run_ts))),
             UPDATED_AT: ts,
             VALID_FROM: ts,
             VALID_TO: F.lit(None).cast("timestamp_ntz"),

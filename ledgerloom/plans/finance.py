@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import date_key, exact_quotient, hash_key, hash_parts, month_number
-from ledgerloom.operators.history import apply_snapshot
+from ledgerloom.operators.history import apply_snapshot, version_id
 from ledgerloom.operators.temporal import calendar_days, interval_join, month_end_spine
 from ledgerloom.plans.staging import SALARIED_EVENTS, Staging
 
@@ -154,7 +154,7 @@ def fin_dim_consultant(st: Staging) -> DataFrame:
     )
     terminated = F.col("is_current") & F.col("termination_date").isNotNull()
     return j.select(
-        hash_parts("consultant_id", F.date_format("start_date", "yyyy-MM-dd")).alias("consultant_key"),
+        _version_key("start_date").alias("consultant_key"),
         "consultant_id", "first_name", "last_name", "email",
         hash_key("business_unit_id").alias("business_unit_key"),
         "hire_year",
@@ -423,33 +423,50 @@ def financial_snapshot_rows(st: Staging, dim_project: DataFrame, as_of: dt.date
     )
 
 
-def fact_labor_cost(st: Staging, dim_project: DataFrame, dim_consultant: DataFrame | None = None) -> DataFrame:
-    """Hours per consultant, deliverable and month, costed and billed as of the first work date."""
+def _version_key(start: Column | str) -> Column:
+    """Key of the consultant version that starts on a day."""
+    return hash_parts("consultant_id", F.date_format(start, "yyyy-MM-dd"))
+
+
+def fact_labor_cost(st: Staging, dim_project: DataFrame, dim_consultant: DataFrame | None = None, by_year: bool = False) -> DataFrame:
+    """Hours per consultant, deliverable and month, costed and billed as of the first work date.
+
+    Entries are dealt out by consultant once, for their sums and both kinds of periods;
+    projects meet their deliverables before the entries do. Hashed keys are as long as
+    all else in a row, so they are made last. ``by_year`` deals the rows out for storage
+    by calendar year before that.
+    """
     dim_consultant = fin_dim_consultant(st) if dim_consultant is None else dim_consultant
-    groups = st.time_entries.groupBy("consultant_id", "deliverable_id", "year_month_int", "month_end_date_key").agg(
+    groups = st.time_entries.repartition("consultant_id").groupBy("consultant_id", "deliverable_id", "year_month_int", "month_end_date_key").agg(
         F.sum("hours_worked").alias("hours_worked"),
         F.min("work_date").alias("first_work_date"),
     )
-    deliv = st.deliverable.select("deliverable_id", "project_id")
-    proj = st.project.select("project_id", "project_type")
-    groups = groups.join(deliv, "deliverable_id").join(proj, "project_id")
     rates = int_consultant_cost_rate(st).select("consultant_id", "valid_from", "valid_to", "title_id", "hourly_cost_rate")
     g = interval_join(groups, rates, ["consultant_id"], "first_work_date", "valid_from", "valid_to", how="left")
-    versions = dim_consultant.select("consultant_id", "dbt_valid_from", "dbt_valid_to", "consultant_key")
+    versions = dim_consultant.select("consultant_id", "dbt_valid_from", "dbt_valid_to")
     g = interval_join(g, versions, ["consultant_id"], "first_work_date", "dbt_valid_from", "dbt_valid_to", how="left")
-    cur = current_projects(dim_project).select("project_id", "project_key")
-    titles = st.title.select("title_id", hash_key("title_id").alias("title_key"))
+    cur = dim_project.filter("is_current").select("project_id", F.col("dbt_valid_from").alias("project_since"))
+    deliv = (
+        st.deliverable.select("deliverable_id", "project_id")
+        .join(st.project.select("project_id", "project_type"), "project_id")
+        .join(cur, "project_id", "left")
+    )
+    titles = st.title.select("title_id", F.lit(True).alias("known_title"))
     billing = st.billing_rates.select("project_id", "title_id", "billing_rate")
     g = (
-        g.join(cur, "project_id", "left")
+        g.join(deliv, "deliverable_id")
         .join(titles, "title_id", "left")
         .join(billing, ["project_id", "title_id"], "left")
     )
+    if by_year:
+        g = g.withColumn("__year", (F.col("month_end_date_key") / 10000).cast("int")).hint("rebalance", F.col("__year"))
     hours = dec("hours_worked", 12, 2)
     billing_rate = F.when(F.col("project_type") == TIME_AND_MATERIAL, F.col("billing_rate"))
     return g.select(
         F.col("month_end_date_key").alias("month_key"),
-        "consultant_key", hash_key("deliverable_id").alias("deliverable_key"), "project_key", "title_key",
+        _version_key("dbt_valid_from").alias("consultant_key"), hash_key("deliverable_id").alias("deliverable_key"),
+        version_id("project_id", "project_since").alias("project_key"),
+        F.when(F.col("known_title"), hash_key("title_id")).alias("title_key"),
         dec("hours_worked", 18, 2).alias("hours_worked"),
         dec("hourly_cost_rate", 21, 6).alias("internal_cost_rate"),
         dec(hours * F.col("hourly_cost_rate"), 38, 8).alias("labor_cost_amount"),
@@ -486,7 +503,8 @@ class Finance:
         self.as_of = as_of
         self.dim_project = fin_dim_project(self.history)
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, by_year: bool = False) -> dict[str, DataFrame]:
+        """All tables by name; ``by_year`` has the labor fact dealt out for storage."""
         st, dp = self.st, self.dim_project
         dim_consultant = fin_dim_consultant(st)
         return {
@@ -498,7 +516,7 @@ class Finance:
             "dim_consultant_title": dim_consultant_title(st),
             "dim_expense_category": dim_expense_category(st),
             "fin_dim_deliverable": fin_dim_deliverable(st, dp),
-            "fact_labor_cost": fact_labor_cost(st, dp, dim_consultant),
+            "fact_labor_cost": fact_labor_cost(st, dp, dim_consultant, by_year),
             "fact_project_expense": fact_project_expense(st, dp),
             "fact_project_financial_snapshot": fact_project_financial_snapshot(st, dp, self.as_of),
         }

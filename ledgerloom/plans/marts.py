@@ -48,6 +48,8 @@ FACT_YEAR: dict[str, Callable[[], Column]] = {
     "fact_project_delivery_snapshot": lambda: F.year("month_start_date"),
 }
 PARTITION_COLUMN = "year"
+# Facts whose plan deals the rows out by year itself.
+DEALT_BY_YEAR = {"fact_labor_cost"}
 
 FINANCE_TABLES = [
     "fin_dim_date", "fin_dim_businessunit", "fin_dim_client", "fin_dim_project", "fin_dim_consultant",
@@ -77,7 +79,7 @@ class Warehouse:
         """Commit ``df`` as the newest version of ``area/table``; return its row count."""
         if table in FACT_YEAR:
             write_new(df.withColumn(PARTITION_COLUMN, FACT_YEAR[table]()), self.path(area, table),
-                      partition_by=[PARTITION_COLUMN], label=label)
+                      partition_by=[PARTITION_COLUMN], label=label, dealt=table in DEALT_BY_YEAR)
         else:
             write_new(df, self.path(area, table), label=label)
         return self.read(area, table).count()
@@ -172,7 +174,7 @@ def build_finance_mart(wh: Warehouse, st: Staging, as_of: dt.date = finance.DEFA
     store = wh.history()
     versions = [version_token(run_ts)] if run_ts else store.versions()[-1:]
     history = store.read(versions[0]) if versions else finance.first_load_history(st)
-    tables = finance.Finance(st, history, as_of).tables()
+    tables = finance.Finance(st, history, as_of).tables(by_year=True)
     label = _build_label(*(versions or ["first-load"]), as_of)
     counts = wh.store_all("finance", {name: tables[name] for name in FINANCE_TABLES}, label=label)
     return wh.spark.createDataFrame(counts, COUNT_SCHEMA)

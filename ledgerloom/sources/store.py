@@ -62,16 +62,17 @@ def touch(spark: SparkSession, path: str) -> None:
         fs.create(p, False).close()
 
 
-def write_new(df: DataFrame, folder: str, prefix: str = "v=", partition_by: list[str] | None = None, label: str = "") -> str:
+def write_new(df: DataFrame, folder: str, prefix: str = "v=", partition_by: list[str] | None = None, label: str = "", dealt: bool = False) -> str:
     """Write ``df`` to a new version folder under ``folder``; return its path.
 
     A partitioned table is dealt out by its partition columns first, so that the
-    number of files follows the size of the data; large partitions are split. The
-    folder's name ends in ``label``, which tells what the version was made from.
+    number of files follows the size of the data; large partitions are split. Rows that
+    are ``dealt`` out that way already stay where they are. The folder's name ends in ``label``, which tells what the version was made from.
     """
     path = f"{folder.rstrip('/')}/{prefix}{new_token()}{label and '.' + label}"
     if partition_by:
-        writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+        rows = df if dealt else df.hint("rebalance", *[F.col(c) for c in partition_by])
+        writer = rows.write.partitionBy(*partition_by)
     else:
         writer = df.write
     writer.mode("errorifexists").parquet(path)

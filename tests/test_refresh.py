@@ -83,3 +83,11 @@ def test_files_of_a_partitioned_table_follow_its_size(spark, scratch):
     rows = spark.range(0, 4000, 1, 40).select("id", (F.lit(2020) + F.col("id") % 5).alias("year"))
     path = write_new(rows, f"{scratch}/fact", partition_by=["year"])
     assert [len(list(year.glob("part-*"))) for year in Path(path).glob("year=*")] == [1] * 5
+
+
+def test_stored_labor_rows_are_dealt_out_before_they_get_hashed_keys(spark):
+    f = finance.Finance(Staging(_extract(spark, "In Progress")))
+    fact = f.tables(by_year=True)["fact_labor_cost"]
+    assert fact.collect() == finance.fact_labor_cost(f.st, f.dim_project).collect() != []
+    above, below = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert above.count("md5(") == 4 and "md5(" not in below
