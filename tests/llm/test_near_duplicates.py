@@ -48,6 +48,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(200, 260)]}}
 
 
+def test_components_that_no_task_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(groups, "_TASK_LINKS", 10)
+    links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)], "a long, b long")
+    found = dict(components(links.repartition(8)).collect())
+    assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(200, 260)]}}
+
+
+def test_buckets_with_the_same_items_are_kept_once(spark):
+    rows = [(5, 1, 2), (5, 2, 3), (4, 1, 6), (4, 2, 7), (3, 1, 8), (3, 3, 8), (2, 9, 0)]
+    shared = groups.shared_buckets(spark.createDataFrame(rows, "bucket long, id long, place int"), order="place")
+    assert sorted((r.bucket, r.id, r.place) for r in shared.collect()) == [(3, 1, 8), (3, 3, 8), (5, 1, 2), (5, 2, 3)]
+
+
 def test_rows_are_not_stored_again_after_the_last_comparison(spark, monkeypatch):
     sets = spark.createDataFrame([(0, [1, 2, 3, 4, 5]), (1, [1, 10, 11, 12, 13]), (2, [1, 10, 11, 12, 14])], "id long, items array<long>")
     shared = groups.shared_buckets(spark.createDataFrame([(1, i) for i in range(3)], "bucket long, id long"))
