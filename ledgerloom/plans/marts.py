@@ -257,23 +257,31 @@ def run_declared_tests(wh: Warehouse, src: Sources, run_ts: dt.datetime | None =
 def nightly_refresh(wh: Warehouse, src: Sources, run_ts: dt.datetime, as_of: dt.date = finance.DEFAULT_AS_OF) -> DataFrame:
     """Snapshot, rebuild the three marts, then run the declared tests, in that order.
 
-    Each finished step leaves a marker for ``run_ts`` and ``as_of``; rerunning the
+    The finance mart shares no table with the other two, so they are built at the same
+    time. Each finished step leaves a marker for ``run_ts`` and ``as_of``; rerunning the
     same ones after a stop skips finished steps, and the history store never
     applies a load twice, so the result equals one uninterrupted run. Test
     failures are stored and reported, not raised.
     """
     st = Staging(src)
     capture_project_history(wh, st, run_ts)
-    steps = [
-        ("finance", lambda: build_finance_mart(wh, st, as_of, run_ts)),
-        ("delivery", lambda: build_delivery_mart(wh, src)),
-        ("hr", lambda: build_hr_mart(wh, src)),
-        ("tests", lambda: run_declared_tests(wh, src, run_ts)),
-    ]
-    for name, step in steps:
-        if not wh.step_done(run_ts, f"{name}.{as_of:%Y%m%d}"):
-            step()
-            wh.mark_done(run_ts, f"{name}.{as_of:%Y%m%d}")
+    steps = {
+        "finance": lambda: build_finance_mart(wh, st, as_of, run_ts),
+        "delivery": lambda: build_delivery_mart(wh, src),
+        "hr": lambda: build_hr_mart(wh, src),
+        "tests": lambda: run_declared_tests(wh, src, run_ts),
+    }
+
+    def finish(*names: str) -> None:
+        for name in names:
+            if not wh.step_done(run_ts, f"{name}.{as_of:%Y%m%d}"):
+                steps[name]()
+                wh.mark_done(run_ts, f"{name}.{as_of:%Y%m%d}")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for built in [pool.submit(finish, "finance"), pool.submit(finish, "delivery", "hr")]:
+            built.result()
+    finish("tests")
     pairs = [("finance", t) for t in FINANCE_TABLES] + [("delivery", t) for t in DELIVERY_TABLES] + \
         [("hr", t) for t in HR_TABLES]
     history_rows = wh.history().current().count()

@@ -1,6 +1,7 @@
 """Extracts taken in one after another: history, marts and their dates."""
 
 import datetime as dt
+import threading
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -79,6 +80,13 @@ def test_each_night_gives_new_tables_and_a_stopped_one_goes_on(spark, scratch, m
     assert (again["project_snapshot"], again["fin_dim_project"], again["fact_project_financial_snapshot"]) == (3, 3, 2)
 
 
+def test_finance_and_delivery_marts_are_built_at_the_same_time(spark, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=300)
+    for name in ("build_finance_mart", "build_delivery_mart"):
+        monkeypatch.setattr(marts, name, lambda *a, build=getattr(marts, name): both.wait() >= 0 and build(*a))
+    assert marts.nightly_refresh(marts.Warehouse(spark, scratch), _extract(spark, "In Progress"), JANUARY).count() == 21
+
+
 def test_files_of_a_partitioned_table_follow_its_size(spark, scratch):
     rows = spark.range(0, 4000, 1, 40).select("id", (F.lit(2020) + F.col("id") % 5).alias("year"))
     path = write_new(rows, f"{scratch}/fact", partition_by=["year"])
