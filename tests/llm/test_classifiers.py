@@ -1,6 +1,7 @@
 """Held-out accuracy of the two models on small made-up texts."""
 
 import random
+import tracemalloc
 
 from llm.corpus import SCHEMA, documents
 
@@ -67,3 +68,17 @@ def test_samples_hold_each_text_once(spark):
     rows = spark.createDataFrame([(f"text {i % 5}",) for i in range(100)], "text string")
     assert sorted(sampled_texts(rows, 5)) == [f"text {i}" for i in range(5)]
     assert len(set(sampled_texts(rows, 3))) == 3
+
+
+def test_training_for_toxicity_takes_little_memory_of_the_driver(spark):
+    # The insult and the texts around it are made up for the test.
+    rng = random.Random(3)
+    rows = [(sentence(rng, rng.choice([*SOUNDS.values()]), 60) + " grubnik" * (i % 2), i % 2) for i in range(300)]
+    frame = spark.createDataFrame(rows, "text string, toxic int")
+    tracemalloc.start()
+    try:
+        model = toxicity.train(frame)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.features) > 1000 and most < 10_000_000
